@@ -46,6 +46,12 @@ class LandedExports:
             raise ValueError("these exports were not read from a folder")
         return f"{self.path}/{table}.parquet"
 
+    def source_glob(self, table: str) -> str:
+        """A glob matching a landed table's file or folder, usable as a file-stream source."""
+        if self.path is None:
+            raise ValueError("these exports were not read from a folder")
+        return f"{self.path}/{table}.parquet*"
+
     @property
     def spark(self) -> SparkSession:
         return self.finding_items.sparkSession

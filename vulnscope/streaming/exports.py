@@ -51,7 +51,7 @@ def start_export_stream(
 def stream_exports(spark: SparkSession, landed: LandedExports, store_root: str, manifest_path: str | None = None) -> DataFrame:
     """Run the stream until every landed manifest is applied; return one row
     per manifest run with its outcome and the rows it added."""
-    path = manifest_path or landed.source_path("scan_runs")
+    path = manifest_path or landed.source_glob("scan_runs")
     query = start_export_stream(spark, landed, path, store_root)
     query.awaitTermination()
     log = HistoryStore(spark, store_root).run_log()
