@@ -58,3 +58,10 @@ def audit_export_pages(landed: LandedExports) -> DataFrame:
         )
         .withColumn("accepted", F.col("has_manifest") & F.col("chain_complete"))
     )
+
+
+def audit_export_pages_sql() -> str:
+    """Reference SQL of :func:`audit_export_pages` (DuckDB, page size 60)."""
+    from pathlib import Path
+
+    return (Path(__file__).with_name("audit_export_pages.sql")).read_text()
