@@ -1,4 +1,4 @@
-"""Reports over the landed fixture tables: laws, orderings, plans, reference SQL."""
+"""Reports over the landed fixture tables: laws, orderings, plans, and the page audit against its SQL statement."""
 
 import duckdb
 import pytest
@@ -22,7 +22,7 @@ def duck(path: str, sql: str):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-def test_audit_matches_reference_sql(spark, data_dir, folder):
+def test_audit_matches_its_sql(spark, data_dir, folder):
     path = f"{data_dir}/{folder}"
     got = sorted(tuple(r) for r in audit_export_pages(read_landed(spark, path)).collect())
     want = sorted(tuple(r) for r in duck(path, audit_export_pages_sql()))

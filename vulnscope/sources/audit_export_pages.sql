@@ -1,5 +1,5 @@
 -- Page-chain completeness per (run_id, source_id), for DuckDB over the landed
--- tables registered as views; the reference result for audit_export_pages.
+-- tables registered as views; it states what audit_export_pages returns.
 WITH pages AS (
     SELECT run_id, source_id, page_offset,
            count(*) AS page_items,

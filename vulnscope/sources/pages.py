@@ -61,7 +61,7 @@ def audit_export_pages(landed: LandedExports) -> DataFrame:
 
 
 def audit_export_pages_sql() -> str:
-    """Reference SQL of :func:`audit_export_pages` (DuckDB, page size 60)."""
+    """The same audit as one SQL statement for DuckDB (page size 60), used to test it."""
     from pathlib import Path
 
     return (Path(__file__).with_name("audit_export_pages.sql")).read_text()
