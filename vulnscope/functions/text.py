@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space removed at both ends of every text field: Unicode White_Space
@@ -53,3 +53,15 @@ def variant_int(v: Column, *keys: str) -> Column:
 def is_json_object(body: Column, v: Column) -> Column:
     """True when ``body`` parsed and is a JSON object (not null, number, list or string)."""
     return v.isNotNull() & body.rlike(r"^\s*\{")
+
+
+def with_parsed_json(df: DataFrame, text: str = "body", name: str = "v") -> DataFrame:
+    """``df`` plus ``name``: the JSON text in column ``text`` parsed into a
+    variant, null when it does not parse.
+
+    The variant comes out of a one-element ``explode``.  Predicates on it are
+    not pushed below a generator, so each body is parsed once per row; a plain
+    projection lets a filter on several fields inline the parse into every
+    reference.
+    """
+    return df.select("*", F.explode(F.array(F.try_parse_json(F.col(text)))).alias(name))

@@ -36,7 +36,12 @@ def iso_prepare(text: Column) -> Column:
 
     The cast needs seconds, so ``21:30Z`` becomes ``21:30:00Z``.
     """
-    s = strip_ws(text)
+    return iso_pad(strip_ws(text))
+
+
+def iso_pad(s: Column) -> Column:
+    """:func:`iso_prepare` for text that is already stripped.  ``s`` is read
+    several times: pass a column, not an expression, over many rows."""
     padded = F.when(
         (F.length(s) >= 16) & (F.substring(s, 17, 1) != ":"),
         F.concat(F.substring(s, 1, 16), F.lit(":00"), F.substring(s, 17, 64)),

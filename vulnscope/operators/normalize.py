@@ -19,11 +19,14 @@ from vulnscope.functions.text import (
     first_alias,
     first_clean,
     is_json_object,
+    strip_ws,
     variant_int,
     variant_text,
+    with_parsed_json,
 )
-from vulnscope.functions.times import instant_to_local, iso_prepare, iso_prepared_to_local
+from vulnscope.functions.times import instant_to_local, iso_pad, iso_prepared_to_local
 from vulnscope.functions.urls import issue_url
+from vulnscope.operators.partitioning import spread_over_cores
 from vulnscope.sources.landed import LandedExports
 
 # Finding fields and their aliases, in priority order.
@@ -77,8 +80,8 @@ def first_alias_int(v: Column, aliases: Sequence[str]) -> Column:
 
 def _checked_findings(landed: LandedExports) -> DataFrame:
     """Finding items of runs with a manifest, parsed, with their reject reason."""
-    items = landed.finding_items.join(landed.manifests(), "run_id")
-    v = F.try_parse_json(F.col("body"))
+    raw = landed.finding_items.select("item_seq", "run_id", "body")
+    items = with_parsed_json(spread_over_cores(raw.join(landed.manifests(), "run_id"), raw))
     severity = F.upper(F.coalesce(clean_text(variant_text(F.col("v"), "severity")), F.lit("")))
     issue_id = first_clean(F.col("v"), ID_ALIASES)
     reason = (
@@ -87,8 +90,7 @@ def _checked_findings(landed: LandedExports) -> DataFrame:
         .when(~F.col("severity").isin(*landed.config.severities), F.lit(REJECT_BAD_SEVERITY))
     )
     return (
-        items.withColumn("v", v)
-        .withColumn("is_object", is_json_object(F.col("body"), F.col("v")))
+        items.withColumn("is_object", is_json_object(F.col("body"), F.col("v")))
         .withColumn("issue_id", issue_id)
         .withColumn("severity", severity)
         .withColumn("reason", reason)
@@ -117,8 +119,9 @@ TIME_SOURCES = (
 def normalize_findings(landed: LandedExports) -> DataFrame:
     """One typed finding row per valid item of a run with a manifest.
 
-    Built in stages (raw text, prepared text, typed value) so that each field
-    is read from the variant once even where later expressions use it often.
+    Times are built in stages (stripped alias text, ISO-padded text, typed
+    value), each its own projection, so that the alias lookup and the strip run
+    once per field even though the later stages read their input several times.
     """
     cfg = landed.config
     off = cfg.local_offset_minutes
@@ -134,8 +137,9 @@ def normalize_findings(landed: LandedExports) -> DataFrame:
             "item_seq", "run_id", "ts", "issue_id", "severity", "v",
             F.lower(F.coalesce(clean_text(variant_text(v, "status")), F.lit(""))).alias("status"),
             first_clean(v, REPOSITORY_ID_ALIASES, ("repository",)).alias("repository_id"),
-            *[iso_prepare(first_alias(v, aliases)).alias(f"_{name}") for name, aliases in TIME_SOURCES],
+            *[strip_ws(first_alias(v, aliases)).alias(f"_{name}") for name, aliases in TIME_SOURCES],
         )
+        .withColumns({f"_{name}": iso_pad(F.col(f"_{name}")) for name, _ in TIME_SOURCES})
     )
     times = {name: iso_prepared_to_local(F.col(f"_{name}"), off) for name, _ in TIME_SOURCES}
     has_repo = F.col("repository_id").isNotNull()
@@ -221,8 +225,7 @@ def normalize_products(landed: LandedExports) -> DataFrame:
     v = F.col("v")
     pid = first_clean(v, PRODUCT_ID_ALIASES)
     items = (
-        landed.product_items.join(landed.manifests(), "run_id")
-        .withColumn("v", F.try_parse_json(F.col("body")))
+        with_parsed_json(spread_over_cores(landed.product_items.join(landed.manifests(), "run_id"), landed.product_items))
         .filter(is_json_object(F.col("body"), v))
         .withColumn("product_id", pid)
         .filter(F.col("product_id").isNotNull())
@@ -253,8 +256,7 @@ def product_mapping_answers(landed: LandedExports) -> DataFrame:
     off = landed.config.local_offset_minutes
     v = F.col("v")
     answers = (
-        landed.repo_lookups.filter(F.col("ok"))
-        .withColumn("v", F.try_parse_json(F.col("body")))
+        with_parsed_json(landed.repo_lookups.filter(F.col("ok")))
         .withColumn(
             "product_id", F.when(is_json_object(F.col("body"), v), first_clean(v, PRODUCT_ID_ALIASES))
         )
