@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vulnscope.operators.normalize import collect_repositories
 from vulnscope.sources.landed import LandedExports
 from vulnscope.sources.pages import audit_export_pages
+from vulnscope.sources.staging import materialize
 
 NO_MANIFEST = "no_manifest"
 INCOMPLETE = "incomplete"
@@ -75,7 +76,7 @@ def decide_runs(
             F.when(F.col("outcome").isNull() & (F.col("ts") <= F.lit(latest_applied_ts)), F.lit(OUT_OF_ORDER))
             .otherwise(F.col("outcome")),
         )
-    base = base.select("run_id", "ts", "outcome").checkpoint() if _has_checkpoint_dir(spark) else base.cache()
+    base = materialize(base.select("run_id", "ts", "outcome"))
 
     candidates = base.filter(F.col("outcome").isNull()).select("run_id", "ts")
     failing = _failing_for_mapping(landed, deduped, candidates, mapped_before)
@@ -92,10 +93,6 @@ def decide_runs(
     )
 
 
-def _has_checkpoint_dir(spark) -> bool:
-    return spark.sparkContext.getCheckpointDir() is not None
-
-
 def _failing_for_mapping(
     landed: LandedExports, deduped: DataFrame, candidates: DataFrame, mapped_before: DataFrame | None
 ) -> set[int]:
@@ -107,10 +104,7 @@ def _failing_for_mapping(
         .withColumn("_answered", F.lit(True))
     )
     pairs = repos.join(answered, ["run_id", "repository_id"], "left").join(candidates, "run_id")
-    if _has_checkpoint_dir(landed.spark):
-        pairs = pairs.checkpoint()
-    else:
-        pairs = pairs.cache()
+    pairs = materialize(pairs)
     stored = pairs.filter(F.col("_answered")).select("run_id", "repository_id", "ts")
     missing = pairs.filter(F.col("_answered").isNull()).select("run_id", "repository_id", "ts")
     if mapped_before is not None:

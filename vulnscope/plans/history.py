@@ -30,6 +30,7 @@ from vulnscope.operators.normalize import (
 )
 from vulnscope.operators.runs import APPLIED, decide_runs
 from vulnscope.sources.landed import LandedExports
+from vulnscope.sources.staging import materialize
 
 SNAPSHOT_COLUMNS = (
     "ts", "issue_id", "issue_title", "issue_url", "repository_id", "repository",
@@ -104,7 +105,7 @@ def plan_batch(
         manifests = manifests.join(prior.decisions.select("run_id"), "run_id", "left_anti")
     scoped = landed.with_manifests(manifests)
 
-    deduped = _materialize(dedup_findings(normalize_findings(scoped)))
+    deduped = materialize(dedup_findings(normalize_findings(scoped)))
     base_ord, latest_ts = 0, None
     if prior is not None:
         last = prior.runs.agg(F.max("ord").alias("o"), F.max("ts").alias("t")).first()
@@ -124,7 +125,7 @@ def plan_batch(
         .withColumn("ord", F.row_number().over(Window.orderBy("ts", "run_id")) + F.lit(base_ord))
         .withColumn("dt", F.to_date("ts"))
     )
-    runs = _materialize(runs)
+    runs = materialize(runs)
     run_ords = F.broadcast(runs.select("run_id", "ord"))
 
     snapshot = deduped.join(run_ords, "run_id")
@@ -156,7 +157,7 @@ def plan_batch(
         )
     keys = snapshot.filter(F.col("repository_id").isNotNull()).select("ord", "repository_id")
     # Every later table reads each run's resolved mapping; resolve it once.
-    asof = _materialize(mapping.mapping_asof(keys, all_answers))
+    asof = materialize(mapping.mapping_asof(keys, all_answers))
     run_mapping = mapping.working_products(asof, svc)
     service_only = mapping.service_only_repositories(asof, svc)
 
@@ -165,7 +166,7 @@ def plan_batch(
         previous = prior.issues_snapshot.join(
             prior.runs.filter(F.col("ord") == base_ord).select("run_id", "ord"), "run_id"
         ).select("issue_id", "status", "ord")
-    detected = _materialize(changes.detect_status_changes(snapshot, previous))
+    detected = materialize(changes.detect_status_changes(snapshot, previous))
     events = changes.insert_new_events(detected, prior.issue_status_events if prior is not None else None)
     event_products = changes.insert_new_event_products(
         changes.attribute_events_to_products(detected, run_mapping),
@@ -204,14 +205,6 @@ def plan_batch(
     )
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage: a reliable checkpoint in the session's checkpoint folder,
-    or a cache when none is configured."""
-    if df.sparkSession.sparkContext.getCheckpointDir() is not None:
-        return df.checkpoint(eager=True)
-    return df.cache()
-
-
 def _daily_stock(snapshot: DataFrame, day_runs: DataFrame, service_only: DataFrame, run_mapping: DataFrame) -> DataFrame:
     rows = snapshot.join(day_runs.select("ord", "dt"), "ord")
     current = reportable(rows, service_only, keys=("ord",))
