@@ -90,3 +90,27 @@ def security_debt_fixed_events(events: DataFrame, cohort: DataFrame, cohort_prod
     return fixes.join(members, "issue_id").filter(F.col("event_ts") >= F.col("entered_at")).select(
         "event_id", "product_id", "product_name", "severity", "issue_id", "event_ts"
     )
+
+
+ABSENT = "absent"
+
+
+def debt_cohort_by_entry_week(cohort: DataFrame, latest: DataFrame) -> DataFrame:
+    """Which debt cohorts are retired: members per week they entered debt
+    (the Monday starting it), severity and current status.
+
+    ``current_status`` is the member's status in the latest snapshot, or
+    ``absent`` when it is missing there.  Members whose latest status is hidden
+    are left out, as in every report.
+    """
+    status = latest.select("issue_id", "status")
+    return (
+        cohort.join(status, "issue_id", "left")
+        .filter(~F.coalesce(F.col("status").isin(*HIDDEN), F.lit(False)))
+        .groupBy(
+            F.to_date(F.date_trunc("week", F.col("entered_at"))).alias("entry_week"),
+            "severity",
+            F.coalesce(F.col("status"), F.lit(ABSENT)).alias("current_status"),
+        )
+        .agg(F.count_distinct("issue_id").alias("issues"))
+    )

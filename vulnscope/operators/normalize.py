@@ -219,6 +219,19 @@ def ingest_quality(landed: LandedExports) -> DataFrame:
     )
 
 
+def quarantine_summary(landed: LandedExports) -> DataFrame:
+    """Export quality per run: for each run with a manifest and each reject
+    reason that occurred, the quarantined finding items and all items landed
+    for the run.  Counts are pre-aggregated per (run, reason) before the
+    per-run total, so a run of any size adds a handful of rows to a window."""
+    counts = _checked_findings(landed).groupBy("run_id", "reason").agg(F.count("*").alias("items"))
+    return (
+        counts.withColumn("landed_items", F.sum("items").over(Window.partitionBy("run_id")))
+        .filter(F.col("reason").isNotNull())
+        .select("run_id", "reason", "items", F.col("landed_items").cast("bigint").alias("landed_items"))
+    )
+
+
 def normalize_products(landed: LandedExports) -> DataFrame:
     """One typed row per ``(run_id, product_id)`` of a run's catalogue pages;
     the copy with the highest ``item_seq`` wins whole.  Service products stay."""

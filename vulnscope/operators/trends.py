@@ -192,3 +192,19 @@ def issues_daily_stock_summary(daily_stock: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("severity") == "HIGH", open_cnt).otherwise(0)).cast("bigint").alias("open_high"),
         F.sum(F.when(F.col("is_security_debt"), F.col("cnt")).otherwise(0)).cast("bigint").alias("debt_total"),
     )
+
+
+def status_transitions(events: DataFrame) -> DataFrame:
+    """How findings move between statuses: per previous and new status, the
+    recorded events and distinct findings.
+
+    Baseline events (the first load) are not transitions and are skipped, as
+    are events from or into a hidden status.  A null ``previous_status`` is a
+    finding first seen, or seen again after being absent.
+    """
+    hidden = F.col("previous_status").isin(*HIDDEN) | F.col("new_status").isin(*HIDDEN)
+    return (
+        events.filter(~F.col("is_baseline") & ~F.coalesce(hidden, F.lit(False)))
+        .groupBy("previous_status", "new_status")
+        .agg(F.count("*").alias("events"), F.count_distinct("issue_id").alias("issues"))
+    )

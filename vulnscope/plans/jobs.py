@@ -69,6 +69,10 @@ def quarantine_finding_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return normalize.quarantine_finding_items(_landed(spark, source_dir))
 
 
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return normalize.quarantine_summary(_landed(spark, source_dir))
+
+
 def normalize_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     return normalize.normalize_findings(_landed(spark, source_dir))
 
@@ -370,3 +374,16 @@ def security_debt_chart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def issues_daily_stock_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return _reporting(spark, source_dir).issues_daily_stock_summary()
+
+
+def debt_cohort_by_entry_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    from vulnscope.operators.debt import debt_cohort_by_entry_week as by_week
+
+    rep = _reporting(spark, source_dir)
+    return by_week(rep.history.security_debt_cohort, rep.latest)
+
+
+def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    from vulnscope.operators.trends import status_transitions as transitions
+
+    return transitions(stored_history(spark, source_dir).issue_status_events)
