@@ -243,17 +243,8 @@ def _daily_debt(
                 .select(*all_events.columns)
             )
     members = members.join(severities, "issue_id")
-
-    # Members as of each day run: enrolled at or before it (a bounded list of
-    # day runs meets the cohort; every other join is on keys).
     day = day_runs.select(F.col("run_id"), F.col("ord").alias("day_ord"), "dt")
-    as_of_day = members.join(day, F.col("ord") <= F.col("day_ord"))
-    state = snapshot.select(F.col("ord").alias("day_ord"), "issue_id", F.col("status").alias("_status"))
-    current = _debt_current_by_day(as_of_day, state)
-    remaining = current.groupBy("run_id", "dt", "product_id", "severity").agg(
-        F.sum("debt_remaining_int").cast("int").alias("debt_remaining"),
-        F.max("product_name").alias("_name_r"),
-    )
+    remaining = _debt_remaining_by_day(members, day, snapshot)
 
     fixes = debt.retiring_events(all_events).select(F.col("ord").alias("event_ord"), "issue_id", "event_ts")
     fixed = (
@@ -274,12 +265,61 @@ def _daily_debt(
     )
 
 
-def _debt_current_by_day(as_of_day: DataFrame, state: DataFrame) -> DataFrame:
-    """Members as of each day run, hidden ones left out, open ones remaining."""
-    return (
-        as_of_day.join(state, ["day_ord", "issue_id"], "left")
-        .filter(~F.coalesce(F.col("_status").isin(*HIDDEN), F.lit(False)))
-        .withColumn("debt_remaining_int", F.coalesce(F.col("_status").isin(*OPEN), F.lit(False)).cast("int"))
+def _debt_remaining_by_day(members: DataFrame, day: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Remaining debt per day run, product and severity, without pairing every
+    member with every later day.
+
+    A member row (one per finding and product, enrolled at run ``ord``) is part
+    of a day's slice once enrolled, unless its status that day is hidden; it
+    remains while its status is open, and counts 0 when closed or absent.  So:
+
+    * open and hidden members per day come from the day's snapshot rows joined
+      to the members on ``issue_id`` (linear in the snapshot);
+    * enrolled members per day are a running sum of enrolments per product,
+      severity and name, evaluated at each day from the first enrolment on.
+      Only those groups meet the day list, so that step is bounded by the
+      output, not by the cohort.
+
+    A group is in the slice when some name has more enrolled than hidden
+    members; its name is the largest such name.
+    """
+    group = ["product_id", "severity", "product_name"]
+    enrolled = members.groupBy(*group, "ord").agg(F.count("*").alias("_n"))
+    first = enrolled.groupBy(*group).agg(F.min("ord").alias("_first"))
+    group_days = first.join(F.broadcast(day), F.col("day_ord") >= F.col("_first")).select(
+        *group, F.col("day_ord").alias("ord"), "run_id", "dt", F.lit(0).alias("_n"), F.lit(1).alias("_at_day")
+    )
+    timeline = enrolled.select(
+        *group, "ord", F.lit(None).cast("bigint").alias("run_id"), F.lit(None).cast("date").alias("dt"),
+        "_n", F.lit(0).alias("_at_day"),
+    ).unionByName(group_days)
+    upto = Window.partitionBy(*group).orderBy("ord", "_at_day").rowsBetween(Window.unboundedPreceding, 0)
+    enrolled_by_day = (
+        timeline.withColumn("_enrolled", F.sum("_n").over(upto))
+        .filter(F.col("_at_day") == 1)
+        .select(*group, F.col("ord").alias("day_ord"), "run_id", "dt", "_enrolled")
+    )
+
+    state = snapshot.join(day.select("day_ord"), F.col("ord") == F.col("day_ord")).select(
+        "day_ord", "issue_id", F.col("status").alias("_status")
+    )
+    present = (
+        state.join(members, "issue_id")
+        .filter(F.col("ord") <= F.col("day_ord"))
+        .groupBy(*group, "day_ord")
+        .agg(
+            F.count_if(F.col("_status").isin(*OPEN)).alias("_open"),
+            F.count_if(F.col("_status").isin(*HIDDEN)).alias("_hidden"),
+        )
+    )
+    shown = (
+        enrolled_by_day.join(present, [*group, "day_ord"], "left")
+        .withColumn("_visible", F.col("_enrolled") - F.coalesce(F.col("_hidden"), F.lit(0)))
+        .filter(F.col("_visible") > 0)
+    )
+    return shown.groupBy("run_id", "dt", "product_id", "severity").agg(
+        F.sum(F.coalesce(F.col("_open"), F.lit(0))).cast("int").alias("debt_remaining"),
+        F.max("product_name").alias("_name_r"),
     )
 
 
