@@ -109,3 +109,22 @@ def test_event_id_hash(spark):
     df = spark.createDataFrame([("i1", D(2024, 3, 2, 0, 30), None, "new_issue")], "i string, t timestamp_ntz, p string, n string")
     got = df.select(event_id(F.col("i"), F.col("t"), F.col("p"), F.col("n")).alias("e")).first().e
     assert got == "443570aefe4dd5a4f005059c922423cbb2a12e5b460b007b7f255310702f4244"
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Europe/Moscow"])
+def test_event_id_ignores_session_zone(spark, zone):
+    # 02:08 on 2026-03-08 does not exist in Los Angeles (clocks jump to 03:00).
+    import hashlib
+
+    text = "i1|2026-03-08T02:08:25.631028||confirmed"
+    want = hashlib.sha256(text.encode()).hexdigest()
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        df = spark.createDataFrame(
+            [("i1", D(2026, 3, 8, 2, 8, 25, 631028), None, "confirmed")], "i string, t timestamp_ntz, p string, n string"
+        )
+        got = df.select(event_id(F.col("i"), F.col("t"), F.col("p"), F.col("n")).alias("e")).first().e
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == want

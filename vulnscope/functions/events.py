@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vulnscope.config import CLOSED
-from vulnscope.functions.times import EVENT_TIME_FORMAT
+from vulnscope.functions.times import wall_clock_text
 
 # New statuses that take the creation time when the finding was absent before.
 FIRST_SEEN_STATUSES = ("new_issue", "recurrent")
@@ -37,7 +37,7 @@ def event_id(issue_id: Column, event_ts: Column, previous_status: Column, new_st
         F.concat_ws(
             "|",
             issue_id,
-            F.date_format(event_ts, EVENT_TIME_FORMAT),
+            wall_clock_text(event_ts),
             F.coalesce(previous_status, F.lit("")),
             new_status,
         ),

@@ -22,7 +22,6 @@ ISO_PATTERN = (
     r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$"
 )
 
-EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def instant_to_local(ts: Column, offset_minutes: int = LOCAL_UTC_OFFSET_MINUTES) -> Column:
@@ -105,3 +104,16 @@ def date_literal(value) -> Column:
 def timestamp_hours(start: Column, end: Column) -> Column:
     """Elapsed hours (fractional) between two wall clocks."""
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(3_600_000_000.0)
+
+
+def wall_clock_text(ts: Column) -> Column:
+    """A wall clock (``timestamp_ntz``) as ``yyyy-MM-ddTHH:mm:ss.ffffff``.
+
+    Built from the zone-free text cast (``yyyy-MM-dd HH:mm:ss`` plus a
+    fraction with trailing zeros trimmed).  ``date_format`` would convert the
+    wall clock through the session time zone, which moves times that fall in
+    a daylight-saving gap of that zone and so changes content-derived ids.
+    """
+    text = ts.cast("string")
+    fraction = F.rpad(F.regexp_extract(text, r"\.(\d+)$", 1), 6, "0")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), fraction)

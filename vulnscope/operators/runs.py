@@ -48,6 +48,13 @@ def decide_runs(
     failing set only grows, and because a run depends only on earlier runs the
     fixpoint equals the run-by-run decision.  Each round is one distributed
     job; only failing run ids (one per run) reach the driver.
+
+    The rounds equal the longest chain of runs that each fail because an
+    earlier one failed.  The rule is a monotone AND-OR circuit over runs (a
+    run needs, per lacking repository, any earlier applied answering run), so
+    that depth bounds every parallel evaluation; a sequential one would need
+    every repository's answers in one place.  Typical data settles in one or
+    two rounds, and an incremental load of one run in one.
     """
     spark = landed.spark
     manifests = landed.manifests()

@@ -9,6 +9,7 @@ applied run.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -180,10 +181,18 @@ def security_debt_daily_history(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def _store_root(spark: SparkSession) -> str:
-    """A fresh folder for a store under the session's checkpoint folder."""
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """A fresh folder for a store under the session's checkpoint folder.
+
+    A cluster must name a shared folder in ``spark.checkpoint.dir``.  A local
+    session without one gets a new temporary folder as its checkpoint folder.
+    """
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for the history store")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for the history store")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="vulnscope-"))
+        base = sc.getCheckpointDir()
     return f"{base.rstrip('/')}/vulnscope-store-{uuid.uuid4().hex}"
 
 
