@@ -103,6 +103,10 @@ def plan_batch(
     manifests = landed.scan_runs
     if prior is not None:
         manifests = manifests.join(prior.decisions.select("run_id"), "run_id", "left_anti")
+        # One id per undecided export run: reading only those runs' pages keeps
+        # an incremental load from scanning the whole landing history.
+        new_runs = sorted({r.run_id for r in manifests.select("run_id").distinct().collect()})
+        landed = landed.for_runs(new_runs)
     scoped = landed.with_manifests(manifests)
 
     deduped = materialize(dedup_findings(normalize_findings(scoped)))

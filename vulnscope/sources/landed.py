@@ -68,6 +68,16 @@ class LandedExports:
             .withColumn("ts", instant_to_local(F.col("snapshot_ts"), self.config.local_offset_minutes))
         )
 
+    def for_runs(self, run_ids: list[int]) -> LandedExports:
+        """The same exports with the landed pages and lookups of ``run_ids``
+        only.  The ids become a literal filter, so scans of the landed tables
+        skip other runs' partitions or row groups."""
+        keep = F.col("run_id").isin(list(run_ids))
+        return LandedExports(
+            self.scan_runs, self.finding_items.filter(keep), self.product_items.filter(keep),
+            self.repo_lookups.filter(keep), self.product_grants, self.service_products, self.config, self.path,
+        )
+
     def with_manifests(self, runs: DataFrame) -> LandedExports:
         """The same exports restricted to the manifests in ``runs``."""
         return LandedExports(
