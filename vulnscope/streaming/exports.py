@@ -29,8 +29,9 @@ def start_export_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Start the stream from ``manifest_path`` (a folder or file of manifest
-    rows) into the store at ``store_root``; return the streaming query."""
+    """Start the stream from ``manifest_path`` (a folder of manifest files, or
+    a glob matching them; a single file path is not a valid stream source)
+    into the store at ``store_root``; return the streaming query."""
     store = HistoryStore(spark, store_root)
     reader = spark.readStream.schema(landed.scan_runs.schema)
     if max_files_per_trigger:
