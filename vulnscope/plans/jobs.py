@@ -9,7 +9,6 @@ applied run.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +31,7 @@ from vulnscope.operators.changes import EVENT_COLUMNS, EVENT_PRODUCT_COLUMNS
 from vulnscope.operators.debt import COHORT_COLUMNS, COHORT_PRODUCT_COLUMNS
 from vulnscope.sources.landed import read_landed
 from vulnscope.sources.pages import audit_export_pages as _audit
+from vulnscope.sources.staging import checkpoint_root
 
 
 def _landed(spark: SparkSession, source_dir: str, config: LifecycleConfig = DEFAULT_CONFIG):
@@ -181,19 +181,8 @@ def security_debt_daily_history(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def _store_root(spark: SparkSession) -> str:
-    """A fresh folder for a store under the session's checkpoint folder.
-
-    A cluster must name a shared folder in ``spark.checkpoint.dir``.  A local
-    session without one gets a new temporary folder as its checkpoint folder.
-    """
-    sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for the history store")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="vulnscope-"))
-        base = sc.getCheckpointDir()
-    return f"{base.rstrip('/')}/vulnscope-store-{uuid.uuid4().hex}"
+    """A fresh folder for a store under the session's checkpoint folder."""
+    return f"{checkpoint_root(spark)}/vulnscope-store-{uuid.uuid4().hex}"
 
 
 def load_history(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:

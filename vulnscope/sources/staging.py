@@ -2,9 +2,27 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which every executor must reach.
+
+    A cluster names it in ``spark.checkpoint.dir``.  A local session without
+    one gets a new temporary folder.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            base = tempfile.mkdtemp(prefix="vulnscope-")
+        sc.setCheckpointDir(base)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -14,13 +32,8 @@ def materialize(df: DataFrame) -> DataFrame:
     Like a reliable checkpoint it cuts the lineage, so a lost executor
     recomputes nothing before the write and later stages do not repeat the
     upstream work.  Unlike an RDD checkpoint, the input is computed by a
-    single job, and readers get column pruning and filter pushdown.  A
-    session without a checkpoint folder (a local one) caches instead.
+    single job, and readers get column pruning and filter pushdown.
     """
-    spark = df.sparkSession
-    base = spark.sparkContext.getCheckpointDir()
-    if base is None:
-        return df.cache()
-    path = f"{base.rstrip('/')}/stage-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(df.sparkSession)}/stage-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
