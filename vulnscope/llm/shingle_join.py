@@ -212,7 +212,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     )
     entries = distinct.select("id", F.explode("entries").alias("entry"))
     shared = entries.groupBy("entry").agg(F.min("id").alias("to"), F.max("id").alias("last")).where("to < last")
-    links = entries.join(shared, "entry").where("id > to").select("id", "to").distinct()
+    # The shared entries grow with the input, so they are never broadcast.
+    links = entries.join(shared.hint("merge"), "entry").where("id > to").select("id", "to").distinct()
     clusters = components(links)
     linked = components(_verified_links(docs, clusters, words, percent))
     classes = distinct.select("id", *same).join(linked, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
