@@ -76,31 +76,33 @@ class PieceTransducer(dict):
             else:  # of equal merges the left one comes first
                 before, right = of_right + 1, self.halves[right][0]
 
-    def _arc(self, left: str, right: str) -> bool:
-        known = self.apart.get((left, right))
-        if known is None:
-            known = self.apart[left, right] = self._stay_apart(left, right)
-        return known
-
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
             self.apart.clear()
-        text = SPACE + word
-        # For each place: the last piece -> (cost, place before, piece before).
-        states: list[dict] = [{} for _ in range(len(text) + 1)]
-        states[0][""] = (0, 0, "")
-        for at in range(len(text)):
-            for last, (cost, _, _) in states[at].items():
-                for end in range(at + 1, min(at + self.longest, len(text)) + 1):
+        text, halves, apart = SPACE + word, self.halves, self.apart
+        # Merging in order has one outcome for every beginning of the word, so
+        # one path at most reaches a place: the first found is the shortest.
+        size = len(text)
+        came: list[int | None] = [0] + [None] * size
+        pieces = [""] * (size + 1)
+        for at in range(size):
+            if came[at] is None:
+                continue
+            last = pieces[at]
+            for end in range(at + 1, min(at + self.longest, size) + 1):
+                if came[end] is None:
                     piece = text[at:end]
-                    if (end == at + 1 or piece in self.halves) and (not last or self._arc(last, piece)):
-                        if cost + 1 < states[end].get(piece, (np.inf,))[0]:
-                            states[end][piece] = (cost + 1, at, last)
-        at, last, path = len(text), min(states[-1], key=lambda p: states[-1][p][0]), []
+                    if end == at + 1 or piece in halves:
+                        free = apart.get((last, piece))
+                        if free is None:
+                            free = apart[last, piece] = not last or self._stay_apart(last, piece)
+                        if free:
+                            came[end], pieces[end] = at, piece
+        at, path = size, []
         while at:
-            path.append(last)
-            _, at, last = states[at][last]
+            path.append(pieces[at])
+            at = came[at]
         found = self[word] = tuple(
             chain.from_iterable(
                 (self.id_of[p],) if p in self.id_of else (self.byte_ids[b] for b in p.encode()) for p in reversed(path)
