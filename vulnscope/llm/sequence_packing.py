@@ -13,10 +13,12 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,14 +27,20 @@ from vulnscope.sources.staging import materialize
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: Words whose ids a task remembers; more are encoded again.
-REMEMBERED_WORDS = 1_000_000
-#: Characters of text encoded at a time.
+REMEMBERED_WORDS = 1_500_000
+#: Bytes of text encoded at a time.
 TEXT_PER_STEP = 2_000_000
 #: Pieces of a length class ranked by one task.
 PIECES_PER_TASK = 200_000
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
 
+#: Ends a text; as it is no UTF-8, no text holds it.
+TEXT_END = b"\xff"
+#: Words encoded together, with a special token between them.
+WORDS_PER_TEXT = 64
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of each word.
 
@@ -44,37 +52,50 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.border, self.border_id = max((t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items())
         self._forget()
 
     def _forget(self) -> None:
-        self.codes: dict[bytes, int] = {}
-        self.starts, self.sizes, self.ids = (np.zeros(0, np.int64) for _ in range(3))
+        self.codes = {TEXT_END: 0}
+        self.starts, self.sizes, self.ids = np.zeros(1, np.int32), np.ones(1, np.int32), np.array([END_ID], np.uint32)
 
     def _learn(self, words: list[bytes]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words))))
-        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
+        plain = [w for w in words if b"<|" not in w]
+        special = [w for w in words if b"<|" in w]
+        joined = [self.border.join(w.decode() for w in plain[at : at + WORDS_PER_TEXT]) + self.border for at in range(0, len(plain), WORDS_PER_TEXT)]
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *found])
+        sizes = np.diff(np.append(-1, np.flatnonzero(ids == self.border_id))) - 1
+        alone = [e.ids for e in self.tokenizer.encode_batch([w.decode() for w in special], add_special_tokens=False)]
+        ids = np.concatenate([ids[ids != self.border_id], np.array(list(chain.from_iterable(alone)), np.uint32)])
+        sizes = np.append(sizes, [len(x) for x in alone]).astype(np.int32)
+        self.codes.update(zip(plain + special, range(len(self.codes), len(self.codes) + len(words))))
+        self.starts = np.append(self.starts, (len(self.ids) + np.cumsum(sizes) - sizes).astype(np.int32))
         self.sizes = np.append(self.sizes, sizes)
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int64, int(sizes.sum())))
+        self.ids = np.append(self.ids, ids)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """The ids of each text as unsigned 32-bit little-endian numbers."""
-        words = [text.split() for text in texts]
-        new = set(chain.from_iterable(words)).difference(self.codes)
-        if new:
+        """The ids of each text and ``END_ID``, as unsigned 32-bit numbers."""
+        words = (b" \xff ".join(texts) + b" \xff").split()
+        codes = np.fromiter(map(self.codes.get, words, repeat(-1)), np.int32, len(words))
+        unknown = np.flatnonzero(codes < 0).tolist()
+        if unknown:
+            new = {words[at] for at in unknown}
             if len(self.codes) + len(new) > REMEMBERED_WORDS:
                 self._forget()
-                new = set(chain.from_iterable(words))
+                unknown, new = range(len(words)), set(words) - {TEXT_END}
             self._learn(sorted(new))
-        total = sum(map(len, words))
-        codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(words)), np.int64, total)
+            codes[unknown] = [self.codes[words[at]] for at in unknown]
         sizes = self.sizes[codes]
         ends = np.cumsum(sizes)
-        ids = self.ids[np.repeat(self.starts[codes] - ends + sizes, sizes) + np.arange(ends[-1] if total else 0)].astype("<u4")
-        last = np.cumsum([len(w) for w in words])
-        bounds = np.append(0, ends)[last]
-        return np.split(ids, bounds[:-1])
+        ids = self.ids[np.repeat(self.starts[codes] - ends + sizes, sizes) + np.arange(ends[-1])].astype("<u4")
+        return np.split(ids, ends[codes == 0][:-1])
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this process, which keeps its words from task to task."""
+    return WordEncoder(tokenizer_file)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -83,23 +104,22 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKE
     A null text is empty and gives one piece that holds ``END_ID`` alone.
     """
 
+    names = [part.split()[0] for part in PIECE_SCHEMA.split(", ")]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
-        names = [part.split()[0] for part in PIECE_SCHEMA.split(", ")]
+        encoder = word_encoder(tokenizer_file)
         for batch in batches:
-            keys, texts = batch.column(0).to_pylist(), batch.column(1)
-            lengths = np.asarray(texts.cast(pa.binary()).fill_null(b"").value_lengths() if hasattr(texts, "value_lengths") else [len(t or "") for t in texts.to_pylist()], np.int64)
-            steps = (np.cumsum(lengths) - lengths) // TEXT_PER_STEP
-            for at in np.split(np.arange(len(keys)), np.flatnonzero(np.diff(steps)) + 1):
-                rows = []
-                part = [(t or "").encode() for t in texts.slice(at[0], len(at)).to_pylist()] if len(at) else []
-                for key, ids in zip(keys[at[0] : at[-1] + 1] if len(at) else [], encoder.encode(part) if part else []):
-                    ids = np.append(ids, np.array([END_ID], "<u4"))
+            keys, texts = batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).fill_null(b"")
+            step = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // TEXT_PER_STEP
+            for rows_at in np.split(np.arange(len(keys)), np.flatnonzero(np.diff(step)) + 1):
+                if not len(rows_at):
+                    continue
+                rows, first = [], int(rows_at[0])
+                for at, ids in enumerate(encoder.encode(texts.slice(first, len(rows_at)).to_pylist()), first):
                     for start in range(0, len(ids), size):
                         piece = ids[start : start + size]
-                        rows.append((key, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
+                        rows.append((keys[at], start, len(piece), zlib.crc32(piece), len(ids)))
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(cut, PIECE_SCHEMA)
 
