@@ -113,7 +113,10 @@ def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .alias("n_stutters"),
         _window_hashes(words).alias("hashes"),
     )
-    measured = hashed.withColumn("n_repeat_words", _words_in_repeats(F.col("hashes")).cast("long")).select("id", *MEASURES)
+    measured = hashed.withColumn("n_repeat_words", _words_in_repeats(F.col("hashes")).cast("long"))
+    # A filter on the verdict must not be pushed below this step: there it would
+    # repeat the measures for each of their uses.
+    measured = measured.select("id", F.inline(F.array(F.struct(*MEASURES))))
     bits = F.lit(0).cast("long")
     for at, rule in enumerate(RULES):
         bits = bits.bitwiseOR(F.when(F.expr(rule.fails), F.lit(1 << at).cast("long")).otherwise(F.lit(0).cast("long")))
