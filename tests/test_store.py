@@ -85,3 +85,10 @@ def test_streaming_manifests_equal_backfill(spark, landed, expected, scratch):
     # a restart finds nothing new
     start_export_stream(spark, landed, landing, root, max_files_per_trigger=1).awaitTermination()
     assert store.run_log().count() == 5
+
+
+def test_late_run_is_applied_in_its_place(spark, landed, expected, scratch):
+    store = HistoryStore(spark, f"{scratch}/store")
+    store.load(manifests(landed, [1, 3, 4]))
+    store.load(landed)
+    assert snapshot_of(store.history(landed)) == expected

@@ -121,7 +121,7 @@ def mapping_coverage(
     service_products: DataFrame,
 ) -> DataFrame:
     """Per applied run: repositories, refreshed ones (answered in the run),
-    cached ones (served by an earlier answer), failed lookups served stale,
+    cached ones (no lookup, an earlier answer), failed lookups served stale,
     working (repository, product) relations, mapped and unmapped repositories."""
     ords = runs.select("run_id", "ord")
     repos = (
@@ -151,7 +151,7 @@ def mapping_coverage(
         .agg(
             F.count("*").alias("repositories"),
             F.count_if(refreshed).alias("refreshed"),
-            F.count_if(cached).alias("cached"),
+            F.count_if(cached & ~F.coalesce(F.col("_failed"), F.lit(False))).alias("cached"),
             F.count_if(cached & F.coalesce(F.col("_failed"), F.lit(False))).alias("failed_stale"),
             F.coalesce(F.sum("_relations"), F.lit(0)).cast("bigint").alias("relations"),
             F.count_if(F.coalesce(F.col("_mapped"), F.lit(False))).alias("mapped"),

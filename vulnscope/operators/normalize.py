@@ -278,7 +278,7 @@ def product_mapping_answers(landed: LandedExports) -> DataFrame:
     )
     lookup = ["run_id", "repository_id", "checked_at"]
     per_product = answers.groupBy(*lookup, "product_id").agg(
-        F.max_by("product_name", "lookup_seq").alias("product_name")
+        F.when(F.col("product_id").isNotNull(), F.max_by("product_name", "lookup_seq")).alias("product_name")
     )
     has_product = F.max(F.col("product_id").isNotNull()).over(Window.partitionBy(*lookup))
     return (

@@ -227,37 +227,29 @@ def restrict_to_user_products(by_product_rows: DataFrame, grants: DataFrame, use
     return rows.select("issue_id", "product_id", "product_name", "severity", "status")
 
 
-# Administrator accounts are a short, hand-kept list; refuse to expand a huge one.
-MAX_ADMINS = 10_000
-
-
-def user_products(grants: DataFrame, products: DataFrame) -> DataFrame:
-    """``(user_name, product_id)`` a user may see: their viewer grants, and every
-    product for administrators.  Both inputs are dimension tables; the
-    administrator names (a short list) are attached to each product."""
-    viewers = grants.filter(F.col("product_id").isNotNull()).select("user_name", "product_id")
-    admins = grants.filter(F.col("grant_role") == "admin").select("user_name").distinct().limit(MAX_ADMINS + 1)
-    names = sorted(r.user_name for r in admins.collect())
-    if len(names) > MAX_ADMINS:
-        raise ValueError(f"more than {MAX_ADMINS} administrator accounts")
-    allowed = viewers
-    if names:
-        everything = products.select("product_id").distinct().withColumn(
-            "user_name", F.explode(F.array(*[F.lit(n) for n in names]))
-        )
-        allowed = allowed.unionByName(everything)
-    return allowed.distinct()
+#: Shares of the work list that meet the administrators in tasks of their own.
+ADMIN_SHARES = 64
 
 
-def user_red_zone_worklist(worklist: DataFrame, grants: DataFrame, products: DataFrame) -> DataFrame:
+def user_red_zone_worklist(worklist: DataFrame, grants: DataFrame) -> DataFrame:
     """Each user's work list: rows of the full list their grants allow, keeping
-    the position in the full list."""
-    allowed = user_products(grants, products)
-    return worklist.join(allowed, "product_id").select(
-        "user_name", "issue_id", "product_id", "position", "priority_order", "days_in_status"
+    the position in the full list.  Administrators get every row, also of
+    products that the catalogue lacks."""
+    admins = grants.filter(F.col("grant_role") == "admin").select("user_name").distinct()
+    viewers = (
+        grants.filter(F.col("product_id").isNotNull()).select("user_name", "product_id").distinct()
+        .join(admins, "user_name", "left_anti")
+    )
+    share = F.pmod(F.xxhash64("issue_id", "product_id"), F.lit(ADMIN_SHARES)).cast("int")
+    everywhere = admins.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(ADMIN_SHARES - 1))))
+    columns = ("user_name", "issue_id", "product_id", "position", "priority_order", "days_in_status")
+    return (
+        worklist.join(viewers, "product_id").select(*columns)
+        .unionByName(worklist.withColumn("_share", share).join(everywhere, "_share").select(*columns))
     )
 
 
+
 def risk_acceptance_due(by_product_rows: DataFrame, as_of, days: int = 14) -> DataFrame:
     """Risk-accepted issues whose deadline is overdue or within ``days``."""
     today = date_literal(as_of)

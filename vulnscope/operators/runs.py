@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnscope.operators.normalize import collect_repositories
 from vulnscope.sources.landed import LandedExports
 from vulnscope.sources.pages import audit_export_pages
 from vulnscope.sources.staging import materialize
@@ -14,19 +13,19 @@ NO_MANIFEST = "no_manifest"
 INCOMPLETE = "incomplete"
 EMPTY = "empty"
 NO_MAPPING = "no_mapping"
-OUT_OF_ORDER = "out_of_order"
 APPLIED = "applied"
 
-# A fixpoint that has not settled after this many rounds means corrupt input.
-MAX_DECISION_ROUNDS = 10_000
+
+def known_manifests(landed: LandedExports, decided_before: DataFrame | None = None) -> DataFrame:
+    """``run_id, ts`` of the landed manifests and those decided by earlier loads."""
+    known = landed.manifests().select("run_id", "ts")
+    if decided_before is not None:
+        known = known.unionByName(decided_before.select("run_id", F.col("snapshot_ts").alias("ts")))
+    return known.dropDuplicates(["run_id"])
 
 
 def decide_runs(
-    landed: LandedExports,
-    deduped: DataFrame,
-    decided_before: DataFrame | None = None,
-    mapped_before: DataFrame | None = None,
-    latest_applied_ts=None,
+    landed: LandedExports, deduped: DataFrame, decided_before: DataFrame | None = None, lookups: DataFrame | None = None
 ) -> DataFrame:
     """Outcome of every run not decided before: ``run_id, snapshot_ts, outcome``.
 
@@ -34,29 +33,12 @@ def decide_runs(
     order: ``no_manifest``; ``incomplete`` (a shard's page chain is not
     accepted); ``empty`` (no valid finding, so nothing is written, not even
     products); ``no_mapping`` (a repository among its valid findings has no
-    successful lookup in this run nor in an earlier applied run); else
-    ``applied``.
-
-    ``decided_before`` lists run ids decided by earlier loads and
-    ``mapped_before`` the repositories with a stored mapping from earlier
-    applied runs.  Runs older than ``latest_applied_ts`` cannot be applied after
-    newer ones and are marked ``out_of_order``.
+    successful lookup in this run nor in an earlier one with a manifest,
+    applied or not); else ``applied``.
 
-    ``no_mapping`` depends on which earlier runs were applied.  That sequential
-    rule is solved as a fixpoint: start by assuming every candidate is applied;
-    each round, runs lacking a mapping under the current assumption fail.  The
-    failing set only grows, and because a run depends only on earlier runs the
-    fixpoint equals the run-by-run decision.  Each round is one distributed
-    job; only failing run ids (one per run) reach the driver.
-
-    The rounds equal the longest chain of runs that each fail because an
-    earlier one failed.  The rule is a monotone AND-OR circuit over runs (a
-    run needs, per lacking repository, any earlier applied answering run), so
-    that depth bounds every parallel evaluation; a sequential one would need
-    every repository's answers in one place.  Typical data settles in one or
-    two rounds, and an incremental load of one run in one.
+    ``decided_before`` lists the runs that earlier loads decided; ``lookups``
+    holds their lookups too and defaults to those of ``landed``.
     """
-    spark = landed.spark
     manifests = landed.manifests()
     runs = manifests.select("run_id").unionByName(landed.finding_items.select("run_id")).distinct()
     if decided_before is not None:
@@ -65,72 +47,54 @@ def decide_runs(
         audit_export_pages(landed).filter(~F.col("accepted")).select("run_id").distinct()
         .withColumn("_incomplete", F.lit(True))
     )
-    nonempty = deduped.select("run_id").distinct().withColumn("_nonempty", F.lit(True))
-    base = (
+    # The findings are read once, for their few distinct repositories per run.
+    repositories = materialize(deduped.select("run_id", "repository_id").distinct())
+    nonempty = repositories.select("run_id").distinct().withColumn("_nonempty", F.lit(True))
+    first_answer = (
+        (landed.repo_lookups if lookups is None else lookups).filter(F.col("ok")).select("run_id", "repository_id")
+        .join(known_manifests(landed, decided_before), "run_id")
+        .groupBy("repository_id").agg(F.min("ts").alias("_first_ts"))
+    )
+    lacking = (
+        repositories.filter(F.col("repository_id").isNotNull())
+        .join(manifests.select("run_id", "ts"), "run_id")
+        .join(first_answer, "repository_id", "left")
+        .filter(F.col("_first_ts").isNull() | (F.col("_first_ts") > F.col("ts")))
+        .select("run_id").distinct().withColumn("_lacking", F.lit(True))
+    )
+    return (
         runs.join(manifests.select("run_id", "ts"), "run_id", "left")
         .join(incomplete, "run_id", "left")
         .join(nonempty, "run_id", "left")
-        .withColumn(
-            "outcome",
-            F.when(F.col("ts").isNull(), F.lit(NO_MANIFEST))
-            .when(F.col("_incomplete"), F.lit(INCOMPLETE))
-            .when(F.col("_nonempty").isNull(), F.lit(EMPTY)),
-        )
-    )
-    if latest_applied_ts is not None:
-        base = base.withColumn(
-            "outcome",
-            F.when(F.col("outcome").isNull() & (F.col("ts") <= F.lit(latest_applied_ts)), F.lit(OUT_OF_ORDER))
-            .otherwise(F.col("outcome")),
-        )
-    base = materialize(base.select("run_id", "ts", "outcome"))
-
-    candidates = base.filter(F.col("outcome").isNull()).select("run_id", "ts")
-    failing = _failing_for_mapping(landed, deduped, candidates, mapped_before)
-    failing_df = spark.createDataFrame([(r,) for r in sorted(failing)], "run_id bigint")
-    return (
-        base.join(failing_df.withColumn("_fails", F.lit(True)), "run_id", "left")
+        .join(lacking, "run_id", "left")
         .select(
             "run_id",
             F.col("ts").alias("snapshot_ts"),
-            F.coalesce(
-                F.col("outcome"), F.when(F.col("_fails"), F.lit(NO_MAPPING)), F.lit(APPLIED)
-            ).alias("outcome"),
+            F.when(F.col("ts").isNull(), F.lit(NO_MANIFEST))
+            .when(F.col("_incomplete"), F.lit(INCOMPLETE))
+            .when(F.col("_nonempty").isNull(), F.lit(EMPTY))
+            .when(F.col("_lacking"), F.lit(NO_MAPPING))
+            .otherwise(F.lit(APPLIED))
+            .alias("outcome"),
         )
     )
 
 
-def _failing_for_mapping(
-    landed: LandedExports, deduped: DataFrame, candidates: DataFrame, mapped_before: DataFrame | None
-) -> set[int]:
-    repos = collect_repositories(deduped.join(candidates.select("run_id"), "run_id", "left_semi")).select(
-        "run_id", "repository_id"
-    )
-    answered = (
-        landed.repo_lookups.filter(F.col("ok")).select("run_id", "repository_id").distinct()
-        .withColumn("_answered", F.lit(True))
+def answering_runs(decisions: DataFrame, decided_before: DataFrame | None = None) -> DataFrame:
+    """``run_id, applied_run_id``: the applied run that each run's lookups count for.
+
+    Lookups of a skipped run are not repeated within a day, so they count for
+    the next applied run.  One row per run: a single ordered window is bounded
+    by the number of runs.
+    """
+    runs = decisions.select("run_id", "snapshot_ts", "outcome", F.lit(True).alias("_new"))
+    if decided_before is not None:
+        runs = runs.unionByName(decided_before.select("run_id", "snapshot_ts", "outcome", F.lit(False).alias("_new")))
+    following = Window.orderBy("snapshot_ts", "run_id").rowsBetween(0, Window.unboundedFollowing)
+    applied = F.when(F.col("outcome") == APPLIED, F.struct("run_id", "_new"))
+    return (
+        runs.filter(F.col("snapshot_ts").isNotNull())
+        .withColumn("_to", F.first(applied, ignorenulls=True).over(following))
+        .filter("_to._new")
+        .select("run_id", F.col("_to.run_id").alias("applied_run_id"))
     )
-    pairs = repos.join(answered, ["run_id", "repository_id"], "left").join(candidates, "run_id")
-    pairs = materialize(pairs)
-    stored = pairs.filter(F.col("_answered")).select("run_id", "repository_id", "ts")
-    missing = pairs.filter(F.col("_answered").isNull()).select("run_id", "repository_id", "ts")
-    if mapped_before is not None:
-        missing = missing.join(mapped_before.select("repository_id").distinct(), "repository_id", "left_anti")
-    failing: set[int] = set()
-    for _ in range(MAX_DECISION_ROUNDS):
-        first_answer = (
-            stored.filter(~F.col("run_id").isin(sorted(failing)))
-            .groupBy("repository_id")
-            .agg(F.min("ts").alias("_first_ts"))
-        )
-        lacking = (
-            missing.join(first_answer, "repository_id", "left")
-            .filter(F.col("_first_ts").isNull() | (F.col("_first_ts") >= F.col("ts")))
-            .select("run_id")
-            .distinct()
-        )
-        found = {row.run_id for row in lacking.collect()}
-        if found <= failing:
-            return failing
-        failing |= found
-    raise RuntimeError("run decisions did not settle")

@@ -28,7 +28,7 @@ from vulnscope.operators.normalize import (
     product_mapping_answers,
     quarantine_finding_items,
 )
-from vulnscope.operators.runs import APPLIED, decide_runs
+from vulnscope.operators.runs import APPLIED, answering_runs, decide_runs
 from vulnscope.sources.landed import LandedExports
 from vulnscope.sources.staging import materialize
 
@@ -100,7 +100,7 @@ def plan_batch(
     """
     spark = landed.spark
     svc = landed.service_products.select("product_id")
-    manifests = landed.scan_runs
+    all_landed, manifests = landed, landed.scan_runs
     if prior is not None:
         manifests = manifests.join(prior.decisions.select("run_id"), "run_id", "left_anti")
         # One id per undecided export run: reading only those runs' pages keeps
@@ -110,17 +110,11 @@ def plan_batch(
     scoped = landed.with_manifests(manifests)
 
     deduped = materialize(dedup_findings(normalize_findings(scoped)))
-    base_ord, latest_ts = 0, None
+    base_ord = 0
     if prior is not None:
-        last = prior.runs.agg(F.max("ord").alias("o"), F.max("ts").alias("t")).first()
-        base_ord, latest_ts = (last.o or 0), last.t
-    decisions = decide_runs(
-        scoped,
-        deduped,
-        decided_before=prior.decisions if prior is not None else None,
-        mapped_before=prior.repository_product_snapshot if prior is not None else None,
-        latest_applied_ts=latest_ts,
-    )
+        base_ord = prior.runs.agg(F.max("ord")).first()[0] or 0
+    decided_before = prior.decisions if prior is not None else None
+    decisions = materialize(decide_runs(scoped, deduped, decided_before, all_landed.repo_lookups))
     # One row per applied export run of the batch: numbering them in a single
     # ordered window is bounded by the number of runs, not by findings.
     runs = (
@@ -140,7 +134,13 @@ def plan_batch(
 
     # Repository answers refreshed in each applied run (null marker for an
     # empty answer); the latest answer wins if a run looked a repository up twice.
-    answers = product_mapping_answers(scoped)
+    # Lookups of skipped runs count for the next applied run.
+    answering = F.broadcast(answering_runs(decisions, decided_before))
+    lookups = all_landed.repo_lookups.join(answering.select("run_id"), "run_id", "left_semi")
+    answers = (
+        product_mapping_answers(replace(all_landed, repo_lookups=lookups))
+        .join(answering, "run_id").drop("run_id").withColumnRenamed("applied_run_id", "run_id")
+    )
     latest_answer = answers.groupBy("run_id", "repository_id").agg(F.max("checked_at").alias("checked_at"))
     repos = collect_repositories(snapshot).join(run_ords, "run_id")
     mapping_rows = (

@@ -38,23 +38,21 @@ def _landed(spark: SparkSession, source_dir: str, config: LifecycleConfig = DEFA
     return read_landed(spark, source_dir, config)
 
 
-# Stores loaded in this process, by source folder: reports read the stored
-# history instead of re-deriving it from the landed pages each time.
+# Stores of this process, by source folder: reports read the stored history and
+# load only what landed since the last one.
 _LOADED: dict[tuple[str, str], str] = {}
 
 
 def stored_history(spark: SparkSession, source_dir: str):
-    """The history of ``source_dir``, loaded once per process into a store
-    under the session's checkpoint folder and read from there afterwards."""
+    """The history of ``source_dir``, kept in a store under the session's
+    checkpoint folder; each call first applies the exports that are new."""
     from vulnscope.sources.store import HistoryStore
 
     landed = _landed(spark, source_dir)
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
-    if key not in _LOADED:
-        root = _store_root(spark)
-        HistoryStore(spark, root).load(landed)
-        _LOADED[key] = root
-    return HistoryStore(spark, _LOADED[key]).history(landed)
+    store = HistoryStore(spark, _LOADED.setdefault(key, _store_root(spark)))
+    store.load(landed)
+    return store.history(landed)
 
 
 def _reporting(spark: SparkSession, source_dir: str, **kw) -> Reporting:
@@ -302,10 +300,7 @@ def restrict_to_user_products(spark: SparkSession, source_dir: str, user_name: s
 
 def user_red_zone_worklist(spark: SparkSession, source_dir: str) -> DataFrame:
     rep = _reporting(spark, source_dir)
-    products = reports.latest_products(rep.history.products_snapshot)
-    return reports.user_red_zone_worklist(
-        reports.red_zone_worklist(rep.red_zone()), rep.history.product_grants, products
-    )
+    return reports.user_red_zone_worklist(reports.red_zone_worklist(rep.red_zone()), rep.history.product_grants)
 
 
 def risk_acceptance_due(spark: SparkSession, source_dir: str, days: int = 14) -> DataFrame:

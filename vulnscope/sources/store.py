@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -80,10 +80,23 @@ class HistoryStore:
             out[r.name] = StructType([*schema.fields, *StructType.fromDDL("load_id string").fields])
         return out
 
-    def load(self, landed: LandedExports) -> str:
+    def load(self, landed: LandedExports) -> str | None:
         """Apply every landed run not yet in the log, in snapshot order, and
-        return the load id.  Runs without a manifest are left for later."""
-        prior = self.history(landed) if self._exists(LOG) else None
+        return the load id (None if there is none).  Runs without a manifest are
+        left for later.
+
+        A run that lands after newer ones were decided is applied in its place:
+        the load plans again from that run on, and the log prefers it.
+        ``landed`` must then hold the manifests of the newer runs too.
+        """
+        prior, load_no = None, 1
+        if self._exists(LOG):
+            new = landed.manifests().join(self.run_log().select("run_id"), "run_id", "left_anti")
+            first = new.agg(F.min("ts")).first()[0]
+            if first is None:
+                return None
+            prior = self.history(landed, before=first)
+            load_no = self.run_log().agg(F.max("load_no")).first()[0] + 1
         load_id = uuid.uuid4().hex
 
         def stage(name: str, df: DataFrame) -> DataFrame:
@@ -108,7 +121,7 @@ class HistoryStore:
         log = log.select(
             "run_id", "snapshot_ts", "outcome", "ord", "dt",
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
-            F.lit(load_id).alias("load_id"),
+            F.lit(load_id).alias("load_id"), F.lit(load_no).cast("bigint").alias("load_no"),
         )
         log.coalesce(1).write.mode("append").parquet(self._path(LOG))
         return load_id
@@ -116,12 +129,21 @@ class HistoryStore:
     # -- reading -------------------------------------------------------------
     def run_log(self) -> DataFrame:
         """Every decided run: ``run_id, snapshot_ts, outcome, ord, dt, issues,
-        events, debt_entries, load_id``."""
-        return self.spark.read.parquet(self._path(LOG))
-
-    def history(self, landed: LandedExports) -> History:
-        """The published history; dimension tables come from ``landed``."""
+        events, debt_entries, load_id, load_no``, as its latest load has it."""
+        latest = Window.partitionBy("run_id").orderBy(F.desc("load_no"))
+        log = self.spark.read.parquet(self._path(LOG)).withColumn("_rn", F.row_number().over(latest))
+        return log.filter(F.col("_rn") == 1).drop("_rn")
+
+    def decided_runs(self) -> DataFrame | None:
+        """``run_id`` of every decided run; None before the first load."""
+        return self.run_log().select("run_id") if self._exists(LOG) else None
+
+    def history(self, landed: LandedExports, before=None) -> History:
+        """The published history, if asked only that of runs ``before`` a
+        snapshot time; dimension tables come from ``landed``."""
         log = self.run_log()
+        if before is not None:
+            log = log.filter(F.col("snapshot_ts") < F.lit(before))
         applied = log.filter(F.col("outcome") == APPLIED)
         schemas = self._schemas()
 

@@ -42,6 +42,11 @@ def start_export_stream(
         runs = batch.dropDuplicates(["run_id"])
         if runs.isEmpty():
             return
+        # A late run is applied in its place, which plans the newer ones again.
+        known = store.decided_runs()
+        if known is not None:
+            decided = landed.scan_runs.join(known, "run_id", "left_semi")
+            runs = runs.unionByName(decided).dropDuplicates(["run_id"])
         store.load(landed.with_manifests(runs))
 
     writer = manifests.writeStream.foreachBatch(apply).option("checkpointLocation", f"{store.root}/_stream")
