@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnscope.config import DEFAULT_CONFIG, LifecycleConfig
-from vulnscope.operators import mapping, normalize, reports
+from vulnscope.operators import exposure, mapping, normalize, reports
 from vulnscope.operators.checks import reconcile_kpis
 from vulnscope.operators.current import LATEST_COLUMNS, previous_issue_state
 from vulnscope.plans.history import (
@@ -380,3 +380,13 @@ def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     from vulnscope.operators.trends import status_transitions as transitions
 
     return transitions(stored_history(spark, source_dir).issue_status_events)
+
+
+def library_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    rep = _reporting(spark, source_dir)
+    return exposure.library_exposure(rep.latest, rep.issues_current(), rep.working_mapping)
+
+
+def vanished_issues(spark: SparkSession, source_dir: str) -> DataFrame:
+    history = stored_history(spark, source_dir)
+    return exposure.vanished_issues(history.with_ord("issues_snapshot"), history.security_debt_cohort)
