@@ -27,7 +27,7 @@ from vulnscope.sources.staging import materialize
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: Words whose ids a task remembers; more are encoded again.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 700_000
 #: Bytes of text encoded at a time.
 TEXT_PER_STEP = 2_000_000
 #: Pieces of a length class ranked by one task.
