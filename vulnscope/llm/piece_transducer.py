@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Words whose paths a task remembers; more are searched again.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 
 
 class PieceTransducer(dict):
