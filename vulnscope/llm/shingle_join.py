@@ -31,6 +31,10 @@ CELLS, CELL_BLOCKS = 2**20, 64
 RARE, FREQUENT, ENOUGH = 3, 1, 6
 #: Documents of one cluster that a task compares at once with as many others.
 DOCS_PER_BLOCK = 256
+#: Index entries that a task packs at once, and about as many as a share of the index holds.
+ENTRIES_PER_STEP, ENTRIES_PER_SHARE = 2_000_000, 500_000
+#: Columns that agree only for equal sets.
+SAME_SET = ("n_shingles", "first", "second")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -96,57 +100,108 @@ class PartIndex:
         return np.concatenate(found)
 
 
-def _frequent_cells(docs: DataFrame, words: int) -> np.ndarray:
-    """Which cells hold shingles that are far more frequent than usual.
+def _read_sets(docs: DataFrame, words: int) -> DataFrame:
+    """The size and a 128-bit fingerprint of each row's shingle set, and how
+    often shingles fall into each cell, as ``counts`` per task and ``block``.
 
-    Every document counts.  The table has a fixed size, whatever the input.
+    Every document counts.  The table of cells has a fixed size, whatever the input.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", *SAME_SET, "block", "counts"]
         cells = np.zeros(CELLS, np.int64)
         for batch in batches:
-            for text in batch.column(0):
+            found = np.zeros((3, batch.num_rows), np.uint64)
+            for at, text in enumerate(batch.column(1)):
                 tokens = shingle_set(text.as_py(), words)
                 np.add.at(cells, (tokens % np.uint64(CELLS)).astype(np.int64), 1)
-        blocks = [x.astype("<i8").tobytes() for x in np.split(cells, CELL_BLOCKS)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(CELL_BLOCKS), pa.int32()), pa.array(blocks, pa.binary())], ["block", "counts"])
+                found[:, at] = len(tokens), tokens.sum(dtype=np.uint64), _mix(tokens).sum(dtype=np.uint64)
+            none = [pa.nulls(batch.num_rows, kind) for kind in (pa.int32(), pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found.view(np.int64)), *none], names)
+        blocks = [pa.array(range(CELL_BLOCKS), pa.int32()), pa.array([x.tobytes() for x in np.split(cells, CELL_BLOCKS)], pa.binary())]
+        yield pa.RecordBatch.from_arrays([pa.nulls(CELL_BLOCKS, pa.int64())] * 4 + blocks, names)
+
+    return docs.mapInArrow(read, "doc_id bigint, n_shingles bigint, first bigint, second bigint, block int, counts binary")
+
+
+def _frequent_cells(counted: DataFrame) -> np.ndarray:
+    """Which cells hold shingles that are far more frequent than usual."""
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS // CELL_BLOCKS, np.int64)
         for batch in batches:
             for counts in batch.column("counts"):
-                total += np.frombuffer(counts.as_py(), "<i8")
+                total += np.frombuffer(counts.as_py(), np.int64)
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["block", "counts"])
 
-    schema = "block int, counts binary"
-    rows = docs.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).collect()
     cells = np.zeros((CELL_BLOCKS, CELLS // CELL_BLOCKS), np.int64)
-    for row in rows:
-        cells[row["block"]] = np.frombuffer(row["counts"], "<i8")
+    for row in counted.select("block", "counts").groupBy("block").applyInArrow(add, "block int, counts binary").collect():
+        cells[row["block"]] = np.frombuffer(row["counts"], np.int64)
     return cells.ravel() > 16 + 4 * cells.mean()
 
 
-def _indexed(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a 128-bit fingerprint of the set and its entries."""
-    index = docs.sparkSession.sparkContext.broadcast(PartIndex(percent, _frequent_cells(docs, words)))
+def _least_holders(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys and ids in order without repeats, and the least id that holds each key."""
+    order = np.lexsort((ids, keys))
+    keys, ids = keys[order], ids[order]
+    new_key = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    new = new_key | np.append(True, ids[1:] != ids[:-1])[: len(keys)]
+    keys, ids, starts = keys[new], ids[new], np.flatnonzero(new_key[new])
+    return keys, ids, np.repeat(ids[starts], np.diff(np.append(starts, len(keys))))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _candidate_links(docs: DataFrame, index: PartIndex, words: int, n_shares: int) -> DataFrame:
+    """Links from documents to the least one that shares an index entry.
+
+    Entries travel packed, to one of ``n_shares`` shares of the index each, and
+    32 bits tell them apart there: the few that agree by chance are refuted
+    later.  A task sends an entry once, however many of its documents hold it;
+    these are tied to the least of them by an entry of their own.
+    """
+    index, shares = docs.sparkSession.sparkContext.broadcast(index), np.uint64(n_shares)
+
+    def packed(ids: list[int], entries: list[np.ndarray]) -> pa.RecordBatch:
+        keys, holders, least = _least_holders(np.concatenate(entries), np.repeat(np.array(ids, np.int64), [len(e) for e in entries]))
+        tied = holders != least
+        ties = _mix(least[tied].view(np.uint64) * MULTIPLIER + np.uint64(1))
+        keys, holders, _ = _least_holders(
+            np.concatenate([keys[~tied], ties, ties]), np.concatenate([holders[~tied], holders[tied], least[tied]])
+        )
+        share = ((keys >> np.uint64(32)) * shares) >> np.uint64(32)
+        starts = np.flatnonzero(np.append(True, share[1:] != share[:-1]))
+        spans = list(zip(starts, np.append(starts[1:], len(keys))))
+        # Equal bytes of the ids side by side compress well.
+        return pa.RecordBatch.from_arrays(
+            [pa.array(share[starts].astype(np.int64)), pa.array([keys[a:b].astype(np.uint32).tobytes() for a, b in spans], pa.binary()),
+             pa.array([holders[a:b].view(np.uint8).reshape(-1, 8).T.tobytes() for a, b in spans], pa.binary())],
+            ["share", "keys", "ids"],
+        )
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, entries, size = [], [], 0
         for batch in batches:
-            sizes, first, second, entries = [], [], [], []
-            for text in batch.column(1):
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 tokens = shingle_set(text.as_py(), words)
-                sizes.append(len(tokens))
-                first.append(tokens.sum(dtype=np.uint64))
-                second.append(_mix(tokens).sum(dtype=np.uint64))
-                entries.append(index.value.entries(tokens).view(np.int64) if len(tokens) else np.zeros(0, np.int64))
-            offsets = pa.array(np.append(0, np.cumsum([len(e) for e in entries])), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (first, second)),
-                 pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int64), *entries])))],
-                ["doc_id", "n_shingles", "first", "second", "entries"],
-            )
-
-    return docs.mapInArrow(read, "doc_id bigint, n_shingles bigint, first bigint, second bigint, entries array<bigint>")
+                if len(tokens):
+                    ids.append(doc_id)
+                    entries.append(index.value.entries(tokens))
+                    size += len(entries[-1])
+                if size >= ENTRIES_PER_STEP:
+                    yield packed(ids, entries)
+                    ids, entries, size = [], [], 0
+        if ids:
+            yield packed(ids, entries)
+
+    def link(table: pa.Table) -> pa.Table:
+        keys = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["keys"]])
+        ids = [np.frombuffer(x.as_py(), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for x in table["ids"]]
+        _, holders, least = _least_holders(keys, np.concatenate(ids))
+        linked = holders != least
+        to, ids, _ = _least_holders(least[linked], holders[linked])
+        return pa.table([ids, to], ["id", "to"])
+
+    sent = docs.mapInArrow(send, "share bigint, keys binary, ids binary")
+    return sent.groupBy("share").applyInArrow(link, "id bigint, to bigint").distinct()
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -204,20 +259,18 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     time.  Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    indexed = materialize(_indexed(docs, words, percent))
-    same = ["n_shingles", "first", "second"]
+    read = materialize(_read_sets(docs, words))
+    sets = read.where("block is null").select("doc_id", *SAME_SET)
     # Equal sets are one document from here on.
-    distinct = materialize(
-        indexed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("entries").alias("entries"))
-    )
-    entries = distinct.select("id", F.explode("entries").alias("entry"))
-    shared = entries.groupBy("entry").agg(F.min("id").alias("to"), F.max("id").alias("last")).where("to < last")
-    # The shared entries grow with the input, so they are never broadcast.
-    links = entries.join(shared.hint("merge"), "entry").where("id > to").select("id", "to").distinct()
+    distinct = materialize(sets.where("n_shingles > 0").groupBy(*SAME_SET).agg(F.min("doc_id").alias("id")))
+    n_shares = (distinct.agg(F.sum("n_shingles")).first()[0] or 0) // ENTRIES_PER_SHARE + 1
+    # The distinct documents grow with the input, so they are never broadcast.
+    firsts = docs.join(distinct.select(F.col("id").alias("doc_id")).hint("shuffle_hash"), "doc_id", "left_semi")
+    links = _candidate_links(firsts, PartIndex(percent, _frequent_cells(read.where("block is not null"))), words, n_shares)
     clusters = components(links)
     linked = components(_verified_links(docs, clusters, words, percent))
-    classes = distinct.select("id", *same).join(linked, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
-    return indexed.join(classes, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    classes = distinct.join(linked, "id", "left").select(*SAME_SET, F.coalesce("component", "id").alias("component_id"))
+    return sets.join(classes, [*SAME_SET], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_first_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
