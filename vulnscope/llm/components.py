@@ -45,6 +45,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = materialize(links)
     while not _all_stars(links):
-        links = materialize(_toward_least(_toward_least(links, True), False))
+        for every_side in (True, False):  # written in between, to keep plans small
+            links = materialize(_toward_least(links, every_side))
     stars = links.select("id", F.col("to").alias("component"))
     return stars.union(links.select(F.col("to").alias("id"), F.col("to").alias("component")).distinct())
