@@ -18,7 +18,7 @@ def _toward_least(links: DataFrame, every_side: bool) -> DataFrame:
     if every_side:
         pairs = pairs.union(links.select(F.col("to").alias("id"), F.col("id").alias("to")))
     least = pairs.groupBy("id").agg(F.min("to").alias("least"))
-    moved = pairs.join(least, "id")
+    moved = pairs.join(least.hint("merge"), "id")  # grows with the links: never broadcast
     if every_side:
         moved = moved.where("to > id").select(F.col("to").alias("id"), F.least("id", "least").alias("to"))
     else:

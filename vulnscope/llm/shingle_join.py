@@ -233,7 +233,7 @@ def _verified_links(docs: DataFrame, clusters: DataFrame, words: int, percent: i
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / DOCS_PER_BLOCK).cast("int").alias("n_blocks"))
     own, other = F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int"), F.col("other")
     placed = (
-        clusters.join(blocks, "component")
+        clusters.join(blocks.hint("merge"), "component")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .select(F.col("id").alias("doc_id"), "component", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
     )
@@ -246,7 +246,7 @@ def _verified_links(docs: DataFrame, clusters: DataFrame, words: int, percent: i
         group = linked_sets([shingle_set(texts[at].as_py(), words) for at in order.tolist()], percent)
         return pa.table([ids[ids > ids[group]], ids[group][ids > ids[group]]], ["id", "to"])
 
-    return docs.join(placed, "doc_id").groupBy("component", "low", "high").applyInArrow(compare, "id bigint, to bigint").distinct()
+    return docs.join(placed.hint("merge"), "doc_id").groupBy("component", "low", "high").applyInArrow(compare, "id bigint, to bigint").distinct()
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -264,16 +264,16 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     # Equal sets are one document from here on.
     distinct = materialize(sets.where("n_shingles > 0").groupBy(*SAME_SET).agg(F.min("doc_id").alias("id")))
     n_shares = (distinct.agg(F.sum("n_shingles")).first()[0] or 0) // ENTRIES_PER_SHARE + 1
-    # The distinct documents grow with the input, so they are never broadcast.
+    # Sides that grow with the input are never broadcast, here and in the joins below.
     firsts = docs.join(distinct.select(F.col("id").alias("doc_id")).hint("shuffle_hash"), "doc_id", "left_semi")
     links = _candidate_links(firsts, PartIndex(percent, _frequent_cells(read.where("block is not null"))), words, n_shares)
     clusters = components(links)
     linked = components(_verified_links(docs, clusters, words, percent))
-    classes = distinct.join(linked, "id", "left").select(*SAME_SET, F.coalesce("component", "id").alias("component_id"))
-    return sets.join(classes, [*SAME_SET], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    classes = distinct.join(linked.hint("merge"), "id", "left").select(*SAME_SET, F.coalesce("component", "id").alias("component_id"))
+    return sets.join(classes.hint("merge"), [*SAME_SET], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_first_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with the least ``doc_id`` of each group of near copies."""
     first = near_copies(docs, words, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    return docs.join(first.hint("merge"), "doc_id", "left_semi")
