@@ -178,9 +178,11 @@ def test_url_verdicts(spark):
         "no scheme": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    pages = spark.createDataFrame([(i, u, "", "x") for i, u in enumerate(urls)], "page_id bigint, url string, html string, rule string")
-    got = {row.url: (row.host, row.path, row.rule, row.verdict) for row in judge_urls(pages).collect()}
-    assert got == urls and judge_urls(pages.limit(0)).count() == 0
+    rows = [(i, u, "", "x") for i, u in enumerate(urls)]
+    pages = spark.createDataFrame(rows + rows[:2], "page_id bigint, url string, html string, rule string")
+    judged = judge_urls(pages).collect()
+    got = {row.url: (row.host, row.path, row.rule, row.verdict) for row in judged}
+    assert got == urls and len(judged) == len(rows) + 2 and judge_urls(pages.limit(0)).count() == 0
 
 
 def test_speaker_views(spark):

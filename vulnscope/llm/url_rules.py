@@ -75,7 +75,7 @@ def _with_words(urls: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = DEFAULT_RULES) -> DataFrame:
-    """A row for each distinct ``page_id`` and ``url`` with its verdict.
+    """A row for each row of ``pages``, repeated ones too, with its verdict.
 
     ``host`` (A to Z lower-cased) and ``path`` are empty for a null URL or one
     without ``://``.  ``rule`` is the site rule that decided, if any.  Without
@@ -87,6 +87,7 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = DEFAULT_RULES) ->
     after = r"(?s)^.*?://([^/?#]*)([^?#]*)"
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     urls = pages.select(
+        F.monotonically_increasing_id().alias("row"),
         "page_id",
         "url",
         F.translate(F.regexp_extract(url, after, 1), CAPITALS, SMALL).alias("host"),
@@ -110,7 +111,7 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = DEFAULT_RULES) ->
     best = (
         _with_words(urls)
         .join(index, "word", "left")
-        .groupBy("page_id", "url", "host", "path")
+        .groupBy("row", "page_id", "url", "host", "path")
         .agg(F.max(found).alias("best"))
     )
     return best.select(
