@@ -7,7 +7,7 @@ rare tokens or more, suffices; frequent tokens (shared passages) count only in
 larger combinations.  Index entries of poor parts are left out as long as the
 number of parts guarantees a better one in common.
 
-Documents that share an entry form small clusters.  Within a cluster the sets
+Documents that share an entry form clusters.  Within a cluster the sets
 themselves are compared, so the result is exact but for collisions of 64-bit
 hashes.
 """
