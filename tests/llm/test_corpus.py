@@ -16,7 +16,7 @@ from vulnscope.llm.page_text import PageBlocks, composed_page, labelled_page, ma
 from vulnscope.llm.piece_transducer import PieceTransducer, encode_pieces
 from vulnscope.llm.quality_rules import judge_documents, keep_documents, policy_ablation
 from vulnscope.llm.sequence_packing import length_class, pack_documents, solve_patterns
-from vulnscope.llm.shingle_join import keep_first_copies, near_copies
+from vulnscope.llm.shingle_join import CELLS, PrefixIndex, keep_first_copies, near_copies
 from vulnscope.llm.url_rules import judge_urls
 from vulnscope.llm.vector_search import nearest_vectors
 
@@ -94,6 +94,21 @@ def test_near_copies(docs, texts, none, size, percent):
         assert near_copies(none).count() == 0
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90, 100])
+def test_similar_sets_share_an_index_entry(percent):
+    rng = np.random.default_rng(percent)
+    index, n_similar = PrefixIndex(percent, rng.integers(1, 9, CELLS)), 0
+    for _ in range(2000):
+        one = np.unique(rng.integers(0, 2**64, int(2 ** rng.uniform(0, 9)), np.uint64))
+        differ = len(one) * (100 - percent) // 100
+        other = np.append(one[rng.integers(0, differ + 1) :], rng.integers(0, 2**64, rng.integers(0, differ + 1), np.uint64))
+        common = len(np.intersect1d(one, other))
+        if 100 * common >= percent * (len(one) + len(np.unique(other)) - common):
+            n_similar += 1
+            assert len(np.intersect1d(index.entries(one), index.entries(np.unique(other))))
+    assert n_similar > 500
+
+
 def test_backoff_scores(docs, texts, none):
     def grams(words):
         return [tuple(words[i : i + n]) for n in range(3) for i in range(len(words) - max(n, 1) + 1)]

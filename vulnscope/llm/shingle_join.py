@@ -1,11 +1,10 @@
 """Documents linked by the Jaccard similarity of their word shingles.
 
-Two similar sets differ in few tokens.  Token space is cut into somewhat more
-parts than that, so similar sets agree on whole parts, and a document is
-indexed by the token combinations of its parts.  A part that says much, two
-rare tokens or more, suffices; frequent tokens (shared passages) count only in
-larger combinations.  Index entries of poor parts are left out as long as the
-number of parts guarantees a better one in common.
+Sets are put in one order, rare tokens first.  Similar sets differ in few
+tokens, so they agree somewhere in a short prefix.  A rare token of the prefix is
+an index entry by itself.  More frequent ones (shared passages, common phrases)
+are entries only in pairs, and the prefix is extended until it holds enough of
+them that similar sets still have an entry in common.
 
 Documents that share an entry form clusters.  Within a cluster the sets
 themselves are compared, so the result is exact but for collisions of 64-bit
@@ -25,10 +24,10 @@ from xxhash import xxh3_64_intdigest
 from vulnscope.llm.components import components
 from vulnscope.sources.staging import materialize
 
-#: Cells in which shingles are counted to tell frequent ones, and how they travel.
+#: Cells in which shingles are counted to tell rare ones, and how they travel.
 CELLS, CELL_BLOCKS = 2**20, 64
-#: A part's worth in tokens: a frequent one counts a third.
-RARE, FREQUENT, ENOUGH = 3, 1, 6
+#: The highest count of a cell whose tokens are indexed singly.
+RARE = 4
 #: Documents of one cluster that a task compares at once with as many others.
 DOCS_PER_BLOCK = 256
 #: Index entries that a task packs at once, and about as many as a share of the index holds.
@@ -61,43 +60,51 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(shingles)
 
 
-class PartIndex:
-    """Index entries such that sets with ``percent`` similarity share one."""
+class PrefixIndex:
+    """Index entries such that sets with ``percent`` similarity (from 50) share one.
 
-    def __init__(self, percent: int, frequent: np.ndarray):
-        self.percent, self.frequent = percent, frequent
-        bounds = [1]
-        while bounds[-1] < 2**40:  # size classes; a partner is in the same or the next
-            bounds.append(max(bounds[-1] + 1, bounds[-1] * 100 // percent + 1, bounds[-1] * 5 // 4))
-        self.bounds = np.array(bounds)
+    ``counts`` has the number of tokens in each cell.  Frequent tokens are dealt to
+    groups by hash, and pairs are formed within a group.  A set may miss up to
+    ``missing`` of its tokens in a similar one.  Each missing token takes away one
+    single entry or makes one group a token smaller, and a group with two tokens
+    left has a pair, so ``missing + 1`` singles and further group members suffice.
+    """
 
-    def _parts(self, size_class: int) -> tuple[int, int]:
-        """The number of parts, and how many of them may be left out."""
-        low, high = int(self.bounds[size_class]), int(self.bounds[size_class + 1]) - 1
-        differ = (100 - self.percent) * 2 * high // (100 + self.percent)
-        parts = differ + 1
-        for _ in range(8):  # as many more as are expected to hold under two tokens
-            mean = low / parts
-            parts = int((differ + 1) / (1 - min(0.5, (1 + mean) * np.exp(-mean)))) + 2 * (differ > 0)
-        return parts, parts - differ - 1
+    def __init__(self, percent: int, counts: np.ndarray):
+        self.percent, self.counts = percent, counts
 
     def entries(self, tokens: np.ndarray) -> np.ndarray:
-        """Hashes of the token combinations that stand for the set."""
-        own = int(np.searchsorted(self.bounds, len(tokens), "right")) - 1
-        classes = [own, own + 1] if len(tokens) * 100 // self.percent >= self.bounds[own + 1] else [own]
-        worth = np.where(self.frequent[tokens % np.uint64(CELLS)], FREQUENT, RARE)
+        """Hashes of the tokens and token pairs that stand for the set."""
+        counts = self.counts[(tokens % np.uint64(CELLS)).astype(np.int64)]
+        order = np.lexsort((tokens, counts))
+        tokens, frequent = tokens[order], np.flatnonzero(counts[order] > RARE)
+        missing = len(tokens) * (100 - self.percent) // 100
+        # The number of groups goes by the size class; a similar set is in the same or the next one.
+        own, largest = len(tokens).bit_length(), len(tokens) * 100 // self.percent
         found = []
-        for size_class in classes:
-            parts, spare = self._parts(size_class)
-            part = ((tokens >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-            starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            sums = np.zeros(parts, np.uint64)
-            sums[part[starts]] = np.add.reduceat(_mix(tokens), starts)
-            weights = np.bincount(part.astype(np.int64), worth, parts)
-            keys = _mix(_mix(sums + np.arange(parts, dtype=np.uint64)) + np.uint64(size_class))
-            good = weights >= ENOUGH
-            found.append(keys[good] if parts - good.sum() <= spare else keys)
-        return np.concatenate(found)
+        for size_class in range(own, largest.bit_length() + 1):
+            n_groups = np.uint64(max(1, 2**size_class * 3 * (100 - self.percent) // 200))
+            group = ((_mix(tokens[frequent] * MULTIPLIER) >> np.uint64(32)) * n_groups) >> np.uint64(32)
+            counted = np.ones(len(tokens), np.int64)
+            counted[frequent[np.unique(group, return_index=True)[1]]] = 0
+            end = int(np.searchsorted(np.cumsum(counted), missing + 1)) + 1
+            if end > len(tokens):  # too few pairs: two such sets meet in a prefix of single tokens
+                found.append(_mix(tokens[: missing + 1] + np.uint64(size_class)))
+            found.append(np.delete(tokens[:end], frequent[frequent < end]))
+            found.append(self._pairs(tokens[frequent[frequent < end]], group[frequent < end], size_class))
+        return np.unique(np.concatenate(found))
+
+    @staticmethod
+    def _pairs(tokens: np.ndarray, group: np.ndarray, size_class: int) -> np.ndarray:
+        """A hash of every two tokens of the same group."""
+        order = np.lexsort((tokens, group))
+        tokens, group, pairs = tokens[order], group[order], [tokens[:0]]
+        for apart in range(1, len(tokens)):
+            same = group[apart:] == group[:-apart]
+            if not same.any():
+                break
+            pairs.append(_mix(_mix(tokens[apart:][same] + np.uint64(size_class)) + tokens[:-apart][same]))
+        return np.concatenate(pairs)
 
 
 def _read_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -124,8 +131,8 @@ def _read_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(read, "doc_id bigint, n_shingles bigint, first bigint, second bigint, block int, counts binary")
 
 
-def _frequent_cells(counted: DataFrame) -> np.ndarray:
-    """Which cells hold shingles that are far more frequent than usual."""
+def _cell_counts(counted: DataFrame) -> np.ndarray:
+    """The number of shingles in each cell."""
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS // CELL_BLOCKS, np.int64)
@@ -137,7 +144,7 @@ def _frequent_cells(counted: DataFrame) -> np.ndarray:
     cells = np.zeros((CELL_BLOCKS, CELLS // CELL_BLOCKS), np.int64)
     for row in counted.select("block", "counts").groupBy("block").applyInArrow(add, "block int, counts binary").collect():
         cells[row["block"]] = np.frombuffer(row["counts"], np.int64)
-    return cells.ravel() > 16 + 4 * cells.mean()
+    return cells.ravel()
 
 
 def _least_holders(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,7 +157,7 @@ def _least_holders(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys, ids, np.repeat(ids[starts], np.diff(np.append(starts, len(keys))))
 
 
-def _candidate_links(docs: DataFrame, index: PartIndex, words: int, n_shares: int) -> DataFrame:
+def _candidate_links(docs: DataFrame, index: PrefixIndex, words: int, n_shares: int) -> DataFrame:
     """Links from documents to the least one that shares an index entry.
 
     Entries travel packed, to one of ``n_shares`` shares of the index each, and
@@ -253,7 +260,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
     Two documents are linked when their sets of ``words``-word shingles have a
-    Jaccard similarity of at least ``percent`` (from 70) in a hundred;
+    Jaccard similarity of at least ``percent`` (from 50) in a hundred;
     ``component_id`` is the least ``doc_id`` that links lead to.  Null and empty
     texts have no shingles and no links.  A repeated ``doc_id`` gives a row each
     time.  Other columns are ignored.
@@ -266,7 +273,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     n_shares = (distinct.agg(F.sum("n_shingles")).first()[0] or 0) // ENTRIES_PER_SHARE + 1
     # Sides that grow with the input are never broadcast, here and in the joins below.
     firsts = docs.join(distinct.select(F.col("id").alias("doc_id")).hint("shuffle_hash"), "doc_id", "left_semi")
-    links = _candidate_links(firsts, PartIndex(percent, _frequent_cells(read.where("block is not null"))), words, n_shares)
+    links = _candidate_links(firsts, PrefixIndex(percent, _cell_counts(read.where("block is not null"))), words, n_shares)
     clusters = components(links)
     linked = components(_verified_links(docs, clusters, words, percent))
     classes = distinct.join(linked.hint("merge"), "id", "left").select(*SAME_SET, F.coalesce("component", "id").alias("component_id"))
