@@ -17,16 +17,17 @@ def _distinct_if(cond, col: str = "issue_id"):
 
 
 def appsec_summary(issues_current: DataFrame) -> DataFrame:
-    """One row of distinct-issue counts; zeros when nothing is loaded."""
+    """One row of issue counts; zeros when nothing is loaded.  ``issues_current``
+    has one row per issue."""
     open_ = F.col("status").isin(*OPEN)
     return issues_current.agg(
-        F.count_distinct("issue_id").alias("issues_total"),
-        _distinct_if(open_).alias("open_total"),
-        _distinct_if(open_ & (F.col("severity") == "CRITICAL")).alias("open_critical"),
-        _distinct_if(open_ & (F.col("severity") == "HIGH")).alias("open_high"),
-        _distinct_if(F.col("status").isin(*RED)).alias("red_zone_total"),
-        _distinct_if(F.col("status") == DEBT_STATUS).alias("security_debt_total"),
-        _distinct_if(F.col("status") == RISK_ACCEPTED).alias("risk_accepted_total"),
+        F.count("issue_id").alias("issues_total"),
+        F.count_if(open_).alias("open_total"),
+        F.count_if(open_ & (F.col("severity") == "CRITICAL")).alias("open_critical"),
+        F.count_if(open_ & (F.col("severity") == "HIGH")).alias("open_high"),
+        F.count_if(F.col("status").isin(*RED)).alias("red_zone_total"),
+        F.count_if(F.col("status") == DEBT_STATUS).alias("security_debt_total"),
+        F.count_if(F.col("status") == RISK_ACCEPTED).alias("risk_accepted_total"),
     )
 
 
@@ -79,8 +80,9 @@ PRODUCT_COUNTERS = (
 def products_comparison_current(
     products_snapshot: DataFrame, service_products: DataFrame, by_product_rows: DataFrame, as_of
 ) -> DataFrame:
-    """One row per current non-service product; counts of distinct issues
-    (zero when none) and the nearest risk-acceptance deadline."""
+    """One row per current non-service product; counts of its issues (zero
+    when none) and the nearest risk-acceptance deadline.  ``by_product_rows`` has
+    one row per issue and product."""
     status, sev = F.col("status"), F.col("severity")
     open_ = status.isin(*OPEN)
     ra = status == RISK_ACCEPTED
@@ -91,17 +93,17 @@ def products_comparison_current(
         return ra & (due_date >= today) & (due_date <= F.date_add(today, days))
 
     counts = by_product_rows.groupBy("product_id").agg(
-        _distinct_if(open_).alias("open_total"),
-        _distinct_if(open_ & (sev == "CRITICAL")).alias("open_total_critical"),
-        _distinct_if(open_ & (sev == "HIGH")).alias("open_total_high"),
-        _distinct_if(status == "confirmed").alias("confirmed_total"),
-        _distinct_if(status == "reopened").alias("reopened_total"),
-        _distinct_if(ra).alias("risk_accepted_total"),
-        _distinct_if(status == DEBT_STATUS).alias("security_debt_total"),
-        _distinct_if(status.isin(*RED)).alias("red_zone_total"),
+        F.count_if(open_).alias("open_total"),
+        F.count_if(open_ & (sev == "CRITICAL")).alias("open_total_critical"),
+        F.count_if(open_ & (sev == "HIGH")).alias("open_total_high"),
+        F.count_if(status == "confirmed").alias("confirmed_total"),
+        F.count_if(status == "reopened").alias("reopened_total"),
+        F.count_if(ra).alias("risk_accepted_total"),
+        F.count_if(status == DEBT_STATUS).alias("security_debt_total"),
+        F.count_if(status.isin(*RED)).alias("red_zone_total"),
         F.min(F.when(ra, F.col("ra_deadline"))).alias("nearest_ra_deadline"),
-        _distinct_if(due_within(7)).alias("risk_accepted_due_7d"),
-        _distinct_if(due_within(14)).alias("risk_accepted_due_14d"),
+        F.count_if(due_within(7)).alias("risk_accepted_due_7d"),
+        F.count_if(due_within(14)).alias("risk_accepted_due_14d"),
     )
     products = latest_products(products_snapshot).join(
         service_products.select("product_id"), "product_id", "left_anti"

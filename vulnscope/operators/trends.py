@@ -87,10 +87,39 @@ def mttr_by_product(events: DataFrame, event_products: DataFrame) -> DataFrame:
         .withColumn("days", days)
         .filter(F.col("days").isNotNull() & (F.col("days") >= 0))
     )
-    return durations.groupBy("product_id", "severity").agg(
-        F.count("*").alias("issues"),
-        F.avg("days").alias("mean_days"),
-        F.median("days").cast("double").alias("median_days"),
+    return _mean_and_median(durations)
+
+
+def _mean_and_median(durations: DataFrame) -> DataFrame:
+    """Count, mean and exact median of ``days`` per product and severity.
+
+    Durations are counted by whole days first, which tells the days that hold the
+    middle ones; only those days' durations are sorted, however many a group has.
+    """
+    group = Window.partitionBy("_product_id", "_severity")
+    so_far = group.orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_day = (
+        durations.groupBy(F.col("product_id").alias("_product_id"), F.col("severity").alias("_severity"), F.floor("days").alias("_day"))
+        .agg(F.count("*").alias("_n"), F.sum("days").alias("_sum"))
+        .select(
+            "_product_id", "_severity", "_day",
+            (F.sum("_n").over(so_far) - F.col("_n")).alias("_before"), F.sum("_n").over(so_far).alias("_upto"),
+            F.sum("_n").over(group).alias("issues"), (F.sum("_sum").over(group) / F.sum("_n").over(group)).alias("mean_days"),
+        )
+        .filter("_before <= issues div 2 and _upto > (issues - 1) div 2")
+    )
+    same_day = (
+        F.col("product_id").eqNullSafe(F.col("_product_id"))
+        & F.col("severity").eqNullSafe(F.col("_severity"))
+        & (F.floor("days") == F.col("_day"))
+    )
+    in_day = Window.partitionBy("product_id", "severity", "_day").orderBy("days")
+    return (
+        durations.select("product_id", "severity", "days").join(per_day, same_day)
+        .withColumn("_rank", F.col("_before") + F.row_number().over(in_day) - 1)
+        .filter("_rank between (issues - 1) div 2 and issues div 2")
+        .groupBy("product_id", "severity", "issues", "mean_days")
+        .agg(F.avg("days").alias("median_days"))
     )
 
 
