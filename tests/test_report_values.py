@@ -7,9 +7,15 @@ from statistics import fmean, median
 
 import pytest
 
-from vulnscope.config import DEBT_STATUS, OPEN, RED, RISK_ACCEPTED
+from vulnscope.config import DEBT_STATUS, FLOW_COUNTERS, HIDDEN, OPEN, RED, RISK_ACCEPTED
 from vulnscope.operators.reports import appsec_summary, products_comparison_current
-from vulnscope.operators.trends import mttr_by_product
+from vulnscope.operators.trends import (
+    inflow_outflow,
+    issues_daily_flow_by_product,
+    issues_daily_flow_global,
+    mttr_by_product,
+    repository_daily_flow,
+)
 
 STATUSES = [*OPEN, DEBT_STATUS, RISK_ACCEPTED, "fixed"]
 NOON = dt.datetime(2026, 3, 20, 12)
@@ -72,3 +78,47 @@ def test_issue_counts(spark):
     assert (total.issues_total, total.open_total) == (len(own), sum(r[2] in OPEN for r in own))
     assert total.open_critical + total.open_high == total.open_total
     assert set(appsec_summary(spark.createDataFrame([], issues)).first()) == {0}
+
+
+def test_daily_flows(spark):
+    rng = random.Random(7)
+    statuses = [status for _, status in FLOW_COUNTERS] + ["confirmed", *HIDDEN]
+    events = [
+        (f"e{n}", f"i{rng.randrange(12)}", NOON + dt.timedelta(hours=rng.randrange(72)), rng.choice(["r1", "r2", "technical", None]),
+         rng.choice(["name", "renamed"]), rng.choice(statuses), rng.random() < 0.1)
+        for n in range(400)
+    ]
+    products = [(e[0], p, p.upper()) for e in events for p in rng.sample(["a", "b", "c"], rng.randrange(3))]
+    of_event = defaultdict(list)
+    for event, product, _ in products:
+        of_event[event].append(product)
+    whole, per_product, per_repository, names = (defaultdict(set) for _ in range(4))
+    for event, issue, at, repository, name, status, baseline in events:
+        if baseline or status in HIDDEN:
+            continue
+        for product in of_event[event]:
+            per_product[product, at.date()].add((status, issue))
+        if repository != "technical":
+            whole[at.date()].add((status, issue))
+            if repository:
+                per_repository[repository, at.date()].add((status, issue))
+                names[repository, at.date()].add(name)
+
+    def counts(found):
+        return {key: [sum(s == status for s, _ in pairs) for _, status in FLOW_COUNTERS] for key, pairs in found.items()}
+
+    def rows(frame, *keys):
+        return {tuple(r[k] for k in keys) if len(keys) > 1 else r[keys[0]]: [r[c] for c, _ in FLOW_COUNTERS] for r in frame.collect()}
+
+    columns = "event_id string, issue_id string, event_ts timestamp_ntz, repository_id string, repository string, new_status string, is_baseline boolean"
+    frame = spark.createDataFrame(events, columns)
+    technical = spark.createDataFrame([("technical",)], "repository_id string")
+    flow = issues_daily_flow_global(frame, technical)
+    assert rows(flow, "dt") == counts(whole)
+    by_product = issues_daily_flow_by_product(frame, spark.createDataFrame(products, "event_id string, product_id string, product_name string"))
+    assert rows(by_product, "product_id", "dt") == counts(per_product)
+    assert all(r.product_name == r.product_id.upper() for r in by_product.collect())
+    by_repository = repository_daily_flow(frame, technical)
+    assert rows(by_repository, "repository_id", "dt") == counts(per_repository)
+    assert {(r.repository_id, r.dt): r.repository for r in by_repository.collect()} == {k: max(v) for k, v in names.items()}
+    assert sum(r.inflow + r.outflow for r in inflow_outflow(flow).collect()) == sum(map(sum, counts(whole).values()))

@@ -19,11 +19,12 @@ def flow_events(events: DataFrame) -> DataFrame:
     )
 
 
-def _flow_counters():
-    return [
-        F.count_distinct(F.when(F.col("new_status") == status, F.col("issue_id"))).alias(name)
-        for name, status in FLOW_COUNTERS
-    ]
+def _daily_flow(rows: DataFrame, *keys: str, name: str | None = None) -> DataFrame:
+    """Distinct issues per ``keys``, day and flow status, with the greatest ``name``."""
+    names = [F.max(name).alias(name)] if name else []
+    once = rows.groupBy(*keys, "dt", "issue_id", "new_status").agg(F.count("*").alias("events"), *names)
+    counters = [F.count_if(F.col("new_status") == status).alias(counter) for counter, status in FLOW_COUNTERS]
+    return once.groupBy(*keys, "dt").agg(*names, *counters)
 
 
 def issues_daily_flow_global(events: DataFrame, service_only: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def issues_daily_flow_global(events: DataFrame, service_only: DataFrame) -> Data
     however many products they belong to.  Issues of service-only repositories
     are left out."""
     counted = flow_events(events).join(service_only.select("repository_id"), "repository_id", "left_anti")
-    return counted.groupBy("dt").agg(*_flow_counters())
+    return _daily_flow(counted)
 
 
 def inflow_outflow(flow_global: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def inflow_outflow(flow_global: DataFrame) -> DataFrame:
 
 def issues_daily_flow_by_product(events: DataFrame, event_products: DataFrame) -> DataFrame:
     rows = flow_events(events).join(event_products.select("event_id", "product_id", "product_name"), "event_id")
-    return rows.groupBy("product_id", "dt").agg(F.max("product_name").alias("product_name"), *_flow_counters())
+    return _daily_flow(rows, "product_id", name="product_name")
 
 
 def repository_daily_flow(events: DataFrame, service_only: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def repository_daily_flow(events: DataFrame, service_only: DataFrame) -> DataFra
         .filter(F.col("repository_id").isNotNull())
         .join(service_only.select("repository_id"), "repository_id", "left_anti")
     )
-    return counted.groupBy("repository_id", "dt").agg(F.max("repository").alias("repository"), *_flow_counters())
+    return _daily_flow(counted, "repository_id", name="repository")
 
 
 def effectiveness_by_product(flow_by_product: DataFrame, as_of, days: int = 28) -> DataFrame:
