@@ -8,7 +8,7 @@ from statistics import fmean, median
 import pytest
 
 from vulnscope.config import DEBT_STATUS, FLOW_COUNTERS, HIDDEN, OPEN, RED, RISK_ACCEPTED
-from vulnscope.operators.reports import appsec_summary, products_comparison_current
+from vulnscope.operators.reports import appsec_summary, data_freshness, products_comparison_current
 from vulnscope.operators.trends import (
     inflow_outflow,
     issues_daily_flow_by_product,
@@ -122,3 +122,11 @@ def test_daily_flows(spark):
     assert rows(by_repository, "repository_id", "dt") == counts(per_repository)
     assert {(r.repository_id, r.dt): r.repository for r in by_repository.collect()} == {k: max(v) for k, v in names.items()}
     assert sum(r.inflow + r.outflow for r in inflow_outflow(flow).collect()) == sum(map(sum, counts(whole).values()))
+
+
+@pytest.mark.parametrize("hours, status", [(24, "OK"), (25, "STALE")])
+def test_data_freshness(spark, hours, status):
+    runs = spark.createDataFrame([(NOON,), (NOON - dt.timedelta(days=9),)], "ts timestamp_ntz")
+    row = data_freshness(runs, NOON + dt.timedelta(hours=hours)).first()
+    assert (row.last_snapshot_ts, row.hours_since_last_snapshot, row.freshness_status) == (NOON, hours, status)
+    assert data_freshness(runs.limit(0), NOON).first().freshness_status == "STALE"

@@ -31,11 +31,12 @@ def appsec_summary(issues_current: DataFrame) -> DataFrame:
     )
 
 
-def data_freshness(issues_snapshot: DataFrame, as_of, stale_after_hours: float = 24.0) -> DataFrame:
-    """When the last snapshot was taken and whether that is older than allowed."""
+def data_freshness(runs: DataFrame, as_of, stale_after_hours: float = 24.0) -> DataFrame:
+    """When the last of the applied ``runs`` took its snapshot and whether that is
+    older than allowed."""
     hours = timestamp_hours(F.col("last_snapshot_ts"), ntz_literal(as_of))
     return (
-        issues_snapshot.agg(F.max("ts").alias("last_snapshot_ts"))
+        runs.agg(F.max("ts").alias("last_snapshot_ts"))
         .withColumn("hours_since_last_snapshot", hours)
         .withColumn(
             "freshness_status",

@@ -104,7 +104,7 @@ class Reporting:
         return reports.appsec_summary(self.issues_current_rows)
 
     def data_freshness(self) -> DataFrame:
-        return reports.data_freshness(self.history.issues_snapshot, self.as_of)
+        return reports.data_freshness(self.history.runs, self.as_of)
 
     # -- history reports ----------------------------------------------------
     def issues_daily_flow_global(self) -> DataFrame:
