@@ -109,21 +109,22 @@ def test_similar_sets_share_an_index_entry(percent):
     assert n_similar > 500
 
 
-def test_backoff_scores(docs, texts, none):
+@pytest.mark.parametrize("order, given", [(3, {}), (2, {"order": 2}), (5, {"order": 5})])
+def test_backoff_scores(docs, texts, none, order, given):
     def grams(words):
-        return [tuple(words[i : i + n]) for n in range(3) for i in range(len(words) - max(n, 1) + 1)]
+        return [tuple(words[i : i + n]) for n in range(order + 1) for i in range(len(words) - max(n, 1) + 1)]
 
     of_text = [(t or "").encode().lower().split() for t in texts]
     total = Counter(g for words in of_text for g in grams(words))
-    for row in backoff_scores(docs).collect():
+    for row in backoff_scores(docs, **given).collect():
         words, score = of_text[row.doc_id], 0.0
         others = Counter(total)
         others.subtract(grams(words))
         for i, word in enumerate(words):
             p = max(others[(word,)], 1) / others[()]
-            if i:
-                pair = others[(words[i - 1], word)]
-                p = pair / others[(words[i - 1],)] if pair else 0.4 * p
+            for n in range(1, min(i, order - 1) + 1):
+                longer = others[tuple(words[i - n : i + 1])]
+                p = longer / others[tuple(words[i - n : i])] if longer else 0.4 * p
             score += math.log(p)
         assert row.n_words == len(words) and row.log_score == pytest.approx(score)
     assert backoff_scores(none).count() == 0

@@ -40,6 +40,18 @@ def ngram_keys(text: str | None, order: int) -> list[np.ndarray]:
     return keys
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers compressed with like bytes side by side, after their size in bytes."""
+    data = numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The numbers of ``packed``, as unsigned ones."""
+    plain = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(plain, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
 def backoff_score(keys: list[np.ndarray], totals: list[np.ndarray]) -> float:
     """Sum of log scores of a document's words, its own n-grams not counted.
 
@@ -59,9 +71,12 @@ def backoff_score(keys: list[np.ndarray], totals: list[np.ndarray]) -> float:
     return float(np.log(score).sum())
 
 
-def backoff_scores(docs: DataFrame, order: int = 2) -> DataFrame:
+def backoff_scores(docs: DataFrame, order: int = 3) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_score`` and its mean per word for every row.
 
+    A word is scored after the ``order - 1`` words before it, or after fewer
+    where no other document has them together.
+
     A to Z are lower-cased; words are divided by space and ``\\t`` to ``\\r``.  A
     text without words has a ``log_score`` of 0 and no mean.  Repeated rows
     count as documents of their own; other columns are ignored.
@@ -71,13 +86,8 @@ def backoff_scores(docs: DataFrame, order: int = 2) -> DataFrame:
     n_blocks, n_parts = -(-n_bytes // BLOCK_BYTES), np.uint64(-(-n_bytes // PART_BYTES))
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).repartition("block")
 
-    def distinct(texts: pa.ChunkedArray) -> tuple[list[list[np.ndarray]], np.ndarray, np.ndarray]:
-        keys = [ngram_keys(text.as_py(), order) for text in texts]
-        found, counts = np.unique(np.concatenate([k for of_text in keys for k in of_text]), return_counts=True)
-        return keys, found, counts
-
     def ask(table: pa.Table) -> pa.Table:
-        _, found, counts = distinct(table["text"])
+        found, counts = np.unique(np.concatenate([k for text in table["text"] for k in ngram_keys(text.as_py(), order)]), return_counts=True)
         part = ((found >> np.uint64(32)) * n_parts) >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(found) else np.zeros(0, np.int64)
         ends = np.append(starts[1:], len(found))
@@ -85,24 +95,37 @@ def backoff_scores(docs: DataFrame, order: int = 2) -> DataFrame:
             {
                 "block": pa.array([table["block"][0].as_py()] * len(starts), pa.int64()),
                 "part": pa.array(part[starts].astype(np.int64)),
-                "keys": pa.array([found[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-                "counts": pa.array([counts[a:b].astype("<u4").tobytes() for a, b in zip(starts, ends)], pa.binary()),
+                "keys": pa.array([packed(np.diff(found[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends)], pa.binary()),
+                "counts": pa.array([packed(counts[a:b]) for a, b in zip(starts, ends)], pa.binary()),
             }
         )
 
     def add_up(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x.as_py(), np.uint64) for x in table["keys"]]
-        counts = np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in table["counts"]])
+        keys = [np.cumsum(unpacked(x.as_py()), dtype=np.uint64) for x in table["keys"]]
+        counts = np.concatenate([unpacked(x.as_py()) for x in table["counts"]])
         _, which = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(which, counts)[which].astype("<i8")
+        totals = np.bincount(which, counts)[which].astype(np.int64)
         answers = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
-        return pa.table({"block": table["block"], "part": table["part"], "totals": pa.array([a.tobytes() for a in answers], pa.binary())})
+        return pa.table({"block": table["block"], "part": table["part"], "totals": pa.array([packed(a) for a in answers], pa.binary())})
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, found, _ = distinct(table["text"]) if table.num_rows else ([], np.zeros(0), None)
+        keys = [ngram_keys(text.as_py(), order) for text in table["text"]]
+        every = np.concatenate([np.zeros(0, np.uint64), *(k for of_text in keys for k in of_text)])
+        by_key = np.argsort(every)
+        every = every[by_key]
+        starts = np.flatnonzero(np.append(True, every[1:] != every[:-1])[: len(every)])
+        counts = np.diff(starts, append=len(every))
+        del every, starts  # a block's arrays are large
         parts = np.argsort(answers["part"].to_numpy())
-        totals = np.frombuffer(b"".join(answers["totals"][at].as_py() for at in parts.tolist()), "<i8")
-        scores = [backoff_score(k, [totals[np.searchsorted(found, x)] for x in k]) if len(k[0]) else 0.0 for k in keys]
+        answered = np.concatenate([np.zeros(0, np.int64), *(unpacked(answers["totals"][at].as_py()).view(np.int64) for at in parts.tolist())])
+        totals = np.empty(len(by_key), np.int64)
+        totals[by_key] = np.repeat(answered, counts)
+        del by_key, answered, counts
+        scores, end = [], 0
+        for of_text in keys:
+            ends = end + np.cumsum([len(k) for k in of_text])
+            scores.append(backoff_score(of_text, np.split(totals[end : ends[-1]], ends[:-1] - end)) if len(of_text[0]) else 0.0)
+            end = ends[-1]
         return pa.table(
             {
                 "doc_id": table["doc_id"],
