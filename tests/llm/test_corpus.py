@@ -239,6 +239,13 @@ def test_main_text(spark):
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
 
 
+def test_all_words_of_a_long_block_count():
+    start, whole = (page_text.block_features([((), text, 0)])[0] for text in ("one " * 1000, "one " * 1000 + "two " * 3000))
+    words = slice(page_text.PATH_SIZE, page_text.PATH_SIZE + page_text.WORD_SIZE)
+    assert start[words].max() == pytest.approx(1, abs=1e-3)
+    assert sorted(whole[words])[-2:] == pytest.approx([0.25, 0.75], abs=1e-3)
+
+
 def test_held_out_blocks():
     rng = random.Random(77)
     pages = [labelled_page(composed_page(rng)) for _ in range(200)]

@@ -109,7 +109,7 @@ def block_features(blocks: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray
     out = np.zeros((len(blocks), FEATURES), np.float32)
     for row, (path, text, linked) in zip(out, blocks):
         row[[_slot(word, PATH_SIZE) for word in path]] = 1
-        words = text[:2000].lower().split()
+        words = text.lower().split()
         np.add.at(row, [PATH_SIZE + _slot(w, WORD_SIZE) for w in words], 1 / len(words))
         row[-4:] = np.log1p(len(text)) / 8, min(1, linked / len(text)), text[-1] in ".!?:;\"'", 1
     return out
