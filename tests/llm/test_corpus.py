@@ -142,6 +142,15 @@ def test_pieces_equal_the_tokenizers_own(docs, texts, none):
     assert encode_pieces(none).count() == 0
 
 
+def test_the_path_of_least_cost_is_taken():
+    own = PieceTransducer(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    own.apart.clear()
+    own._stay_apart = lambda left, right: True  # several paths lead to a place
+    own.halves = dict.fromkeys(("▁ab", "bcd", "cd"))
+    own.id_of = {piece: at for at, piece in enumerate(("▁", "a", "b", "c", "d", "▁ab", "bcd", "cd"))}
+    assert own["abcd"] == (5, 7)
+
+
 def test_packing(docs, texts, none):
     from tokenizers import Tokenizer
 

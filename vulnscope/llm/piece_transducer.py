@@ -6,7 +6,7 @@ a place in the word with the piece that led there; an arc reads one more piece
 and exists only if no earlier merge would have joined the two across their
 border.  Characters without a piece pass through arcs that write their bytes.
 Composed with a word this gives a small graph, and its shortest path in the
-tropical semiring is the word's encoding, the same as by merging in order.
+tropical semiring, where each arc costs one, is the word's encoding, the same as by merging in order.
 """
 
 from __future__ import annotations
@@ -81,28 +81,26 @@ class PieceTransducer(dict):
             self.clear()
             self.apart.clear()
         text, halves, apart = SPACE + word, self.halves, self.apart
-        # Merging in order has one outcome for every beginning of the word, so
-        # one path at most reaches a place: the first found is the shortest.
-        size = len(text)
-        came: list[int | None] = [0] + [None] * size
-        pieces = [""] * (size + 1)
-        for at in range(size):
-            if came[at] is None:
+        # For each place: the last piece -> (cost, place before, piece before).
+        states: list[dict[str, tuple[int, int, str]]] = [{} for _ in range(len(text) + 1)]
+        states[0][""] = (0, 0, "")
+        for at, here in enumerate(states[:-1]):
+            if not here:
                 continue
-            last = pieces[at]
-            for end in range(at + 1, min(at + self.longest, size) + 1):
-                if came[end] is None:
-                    piece = text[at:end]
-                    if end == at + 1 or piece in halves:
-                        free = apart.get((last, piece))
-                        if free is None:
-                            free = apart[last, piece] = not last or self._stay_apart(last, piece)
-                        if free:
-                            came[end], pieces[end] = at, piece
-        at, path = size, []
+            for end in range(at + 1, min(at + self.longest, len(text)) + 1):
+                piece = text[at:end]
+                if end > at + 1 and piece not in halves:
+                    continue
+                for last, (cost, _, _) in here.items():
+                    free = apart.get((last, piece))
+                    if free is None:
+                        free = apart[last, piece] = not last or self._stay_apart(last, piece)
+                    if free and (piece not in states[end] or cost + 1 < states[end][piece][0]):
+                        states[end][piece] = (cost + 1, at, last)
+        at, last, path = len(text), min(states[-1], key=lambda p: states[-1][p][0]), []
         while at:
-            path.append(pieces[at])
-            at = came[at]
+            path.append(last)
+            _, at, last = states[at][last]
         found = self[word] = tuple(
             chain.from_iterable(
                 (self.id_of[p],) if p in self.id_of else (self.byte_ids[b] for b in p.encode()) for p in reversed(path)
