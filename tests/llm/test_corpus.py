@@ -221,6 +221,13 @@ def test_speaker_views(spark):
     assert got[1, "bob", 1].loss_spans == [] and got[1, "bob", 1].text == "<|user:ann|>\nbye<|end|>\n"
 
 
+def test_messages_without_a_conversation_are_one(spark):
+    # Chat turns made up for this test.
+    turns = [(None, 0, "ann", "hi"), (None, 1, "bob", "yes"), (1, 0, "ann", "hello")]
+    rows = speaker_views(spark.createDataFrame(turns, "conv_id bigint, turn int, role string, text string")).collect()
+    assert {(r.conv_id, r.speaker, r.n_messages, r.n_own) for r in rows} == {(None, "ann", 2, 1), (None, "bob", 2, 1), (1, "ann", 1, 1)}
+
+
 def test_language_from_text_and_priors(spark):
     samples = {"de": "der die und nicht ist ein auf", "en": "the and not is one with that", "es": "el los y no es uno con que", "fr": "le les et pas est un avec"}
     rng = random.Random(5)

@@ -55,7 +55,8 @@ def speaker_views(conversations: DataFrame, turns_per_part: int = TURNS_PER_PART
     ``n_messages``, ``n_own``, ``text`` and ``loss_spans``.
 
     Roles in ``CONTEXT_ROLES`` and null roles are context, never a speaker; a
-    conversation of context alone has no row.  Equal rows count once, messages
+    conversation of context alone has no row.  Messages with a null ``conv_id``
+    are one conversation.  Equal rows count once, messages
     with the same turn are ordered by role and text, those without a turn come
     as part -1, a null text is an empty message, and further columns are
     ignored.
@@ -68,8 +69,8 @@ def speaker_views(conversations: DataFrame, turns_per_part: int = TURNS_PER_PART
     )
     part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(-1)).cast("bigint").alias("part")
     parts = rows.groupBy("conv_id", part).agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("messages"))
-    speakers = rows.where(~F.col("role").isin(*CONTEXT_ROLES)).select("conv_id", F.col("role").alias("speaker")).distinct()
-    views = parts.join(speakers, "conv_id").withColumn("pieces", _pieces(F.col("messages"), F.col("speaker")))
+    speakers = rows.where(~F.col("role").isin(*CONTEXT_ROLES)).select(F.col("conv_id").alias("spoken_in"), F.col("role").alias("speaker")).distinct()
+    views = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("spoken_in"))).withColumn("pieces", _pieces(F.col("messages"), F.col("speaker")))
     return views.select(
         "conv_id",
         "speaker",
