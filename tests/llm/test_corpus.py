@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -157,8 +158,10 @@ def test_packing(docs, texts, none):
     model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     rows = pack_documents(docs).toPandas()
     for doc_id, part in rows.groupby("doc_id"):
-        n = len(model.encode(texts[doc_id] or "", add_special_tokens=False).ids) + 1
-        assert set(part.doc_tokens) == {n} and part.length.sum() == n
+        ids = np.array([*model.encode(texts[doc_id] or "", add_special_tokens=False).ids, 1], "<u4")
+        assert set(part.doc_tokens) == {len(ids)} and part.length.sum() == len(ids)
+        assert all(row.ids_crc32 == zlib.crc32(ids[row.start : row.start + row.length].tobytes()) for row in part.itertuples())
+        assert sorted(part.start) == (part.sort_values("start").length.cumsum() - part.sort_values("start").length).tolist()
     for _, part in rows.sort_values("offset").groupby("sequence_id"):
         assert part.length.sum() <= 2048 and (part.length.cumsum() - part.length == part.offset).all()
     assert set(rows.sequence_id) == set(range(rows.sequence_id.max() + 1)) and set(rows.doc_id) == set(range(len(texts)))
@@ -174,6 +177,17 @@ def test_patterns_place_every_piece(low, high):
     assert all(counts @ sizes <= 2048 for _, counts in found)
 
 
+def test_few_documents_are_packed_soon():
+    for seed in range(15):
+        rng = np.random.default_rng(seed)
+        lengths = [rng.integers(1, 2049, 300), rng.integers(300, 1100, 300), np.minimum(rng.lognormal(5, 1.5, 300), 2047).astype(int) + 1][seed % 3]
+        sizes, demand = np.unique(np.minimum(length_class(lengths[: rng.integers(1, 301)]), 2048), return_counts=True)
+        found = solve_patterns(sizes, demand)
+        assert (sum(times * counts for times, counts in found) == demand).all()
+        assert all(counts @ sizes <= 2048 for _, counts in found)
+        assert sum(times for times, _ in found) <= 1.12 * (sizes @ demand) / 2048 + 1
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = np.round(rng.normal(size=(300, 6)), 1)

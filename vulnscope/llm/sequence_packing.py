@@ -17,6 +17,7 @@ from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -30,6 +31,8 @@ END_ID = 1
 REMEMBERED_WORDS = 700_000
 #: Bytes of text encoded at a time.
 TEXT_PER_STEP = 2_000_000
+#: Rounds of the linear program without progress after which it ends.
+MAX_STALLED = 40
 #: Pieces of a length class ranked by one task.
 PIECES_PER_TASK = 200_000
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
@@ -187,37 +190,56 @@ def _first_patterns(sizes: np.ndarray, demand: np.ndarray, size: int) -> np.ndar
     return basis
 
 
-def solve_patterns(sizes: np.ndarray, demand: np.ndarray, size: int = SEQUENCE_TOKENS, gap: float = 3e-3) -> list[tuple[int, np.ndarray]]:
-    """(times, pieces of each length) so that every piece has its place.
+def _filled(sizes: np.ndarray, demand: np.ndarray, size: int) -> list[tuple[int, np.ndarray]]:
+    """(times, pieces of each length) that place ``demand``, longest pieces first."""
+    chosen, left = [], demand.astype(np.int64)
+    while left.any():
+        counts = _fill(sizes, left, size)
+        used = counts > 0
+        n = int((left[used] // counts[used]).min())
+        chosen.append((n, counts))
+        left = left - n * counts
+    return chosen
+
 
-    Column generation ends when the program's cost is within ``gap`` of its
-    bound.  Counts are rounded down; what remains, a number of pieces that does
-    not depend on the number of documents, is filled in greedily, longest first.
+def _priced_patterns(sizes: np.ndarray, demand: np.ndarray, size: int, gap: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The basis of the linear program: patterns, how often each is used and its cost.
+
+    Ends when the cost is within ``gap`` of its bound, when no whole number of
+    sequences lies between the two, or when ``MAX_STALLED`` rounds in a row
+    brought nothing: any basis gives a valid packing.
     """
     m = len(sizes)
-    if not m:
-        return []
-    basis = _first_patterns(sizes, demand, size)
-    inverse, cost, center = np.linalg.inv(basis), np.ones(m), sizes / size
-    bound = center @ demand  # a lower bound: no sequence holds more than ``size``
-
-    def enter(column: np.ndarray, price: float) -> None:
-        direction, level = inverse @ column, np.maximum(inverse @ demand, 0)
-        ratio = np.where(direction > 1e-7, level / np.where(direction > 1e-7, direction, 1), np.inf)
-        out = int(ratio.argmin())
+    basis, cost, center = _first_patterns(sizes, demand, size), np.ones(m), sizes / size
+    inverse, bound = np.linalg.inv(basis), center @ demand  # no sequence holds more than ``size``
+    # Slightly different demands keep equal ones from exchanging patterns in circles.
+    apart = demand * (1 + 1e-7 * np.linspace(1, 2, m)) + 1e-6 * np.linspace(1, 2, m)
+
+    def enter(column: np.ndarray, price: float) -> bool:
+        direction, level = inverse @ column, np.maximum(inverse @ apart, 0)
+        usable = direction > 1e-5
+        if not usable.any():
+            return False
+        out = int(np.where(usable, level / np.where(usable, direction, 1), np.inf).argmin())
         basis[:, out], cost[out] = column, price
         inverse[out] /= direction[out]
         rest = np.arange(m) != out
         inverse[rest] -= np.outer(direction[rest], inverse[out])
-
-    while (cost @ inverse) @ demand > (1 + gap) * bound:
+        return True
+
+    sound, reached_cost, stalled = (basis.copy(), cost.copy()), np.inf, 0
+    while stalled < MAX_STALLED:
+        total = (cost @ inverse) @ demand
+        if total <= (1 + gap) * bound or np.ceil(total - 1e-6) <= np.ceil(bound - 1e-6):
+            break
+        stalled = 0 if total < reached_cost - 1e-6 * bound else stalled + 1
+        reached_cost = min(reached_cost, total)
         values = cost @ inverse
-        if values.min() < -1e-7:  # more pieces than asked for would be cheaper
-            enter(-np.eye(m)[values.argmin()], 0.0)
-            continue
+        if values.min() < -1e-7 and enter(-np.eye(m)[values.argmin()], 0.0):
+            continue  # more pieces than asked for are cheaper
         # Prices between those of the basis and the best known keep the
         # patterns from swinging between extremes.
-        mixed = 0.7 * center + 0.3 * values
+        mixed = np.maximum(0.7 * center + 0.3 * values, 0)
         best, last = _best_fills(sizes, mixed, size)
         whole = mixed + best[size - sizes]
         if (reached := mixed @ demand / whole.max()) > bound:
@@ -226,29 +248,40 @@ def solve_patterns(sizes: np.ndarray, demand: np.ndarray, size: int = SEQUENCE_T
         for item in np.argsort(-whole)[:64]:
             column = _pattern(sizes, last, size - sizes[item], item)
             if (cost @ inverse) @ column > 1 + 1e-6:
-                enter(column, 1.0)
-                entered = True
+                entered |= enter(column, 1.0)
         if not entered:
-            if np.array_equal(mixed, values):
+            if np.allclose(mixed, values):
                 break  # no pattern is worth more than a sequence: optimal
             center = values
-        inverse = np.linalg.inv(basis)
-    times = np.floor(np.maximum(inverse @ demand, 0) + 1e-6).astype(np.int64)
+        inverse = np.linalg.pinv(basis)
+        if np.abs(basis @ inverse - np.eye(m)).max() > 1e-6:  # the exchanges lost their precision
+            basis, cost = sound
+            break
+        sound = basis.copy(), cost.copy()
+    return basis, np.maximum(np.linalg.pinv(basis) @ demand, 0), cost
+
+
+def solve_patterns(sizes: np.ndarray, demand: np.ndarray, size: int = SEQUENCE_TOKENS, gap: float = 3e-3) -> list[tuple[int, np.ndarray]]:
+    """(times, pieces of each length) so that every piece has its place.
+
+    How often each pattern is used is rounded down; what remains, a number of
+    pieces that does not depend on the number of documents, is filled in
+    greedily, longest first.  So is everything where that takes fewer sequences,
+    as it may for few documents.
+    """
+    if not len(sizes):
+        return []
+    basis, times, cost = _priced_patterns(sizes, demand, size, gap)
     chosen, left = [], demand.astype(np.int64)
     for at in np.flatnonzero(cost):
         counts = basis[:, at].round().astype(np.int64)
         used = counts > 0
-        n = int(min(times[at], (left[used] // counts[used]).min()))
+        n = int(min(np.floor(times[at] + 1e-6), (left[used] // counts[used]).min()))
         if n:
             chosen.append((n, counts))
             left = left - n * counts
-    while left.any():
-        counts = _fill(sizes, left, size)
-        used = counts > 0
-        n = int((left[used] // counts[used]).min())
-        chosen.append((n, counts))
-        left = left - n * counts
-    return chosen
+    chosen += _filled(sizes, left, size)
+    return min(chosen, _filled(sizes, demand, size), key=lambda found: sum(times for times, _ in found))
 
 
 def _ranked(pieces: DataFrame, n_pieces: int) -> DataFrame:
@@ -303,7 +336,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, size: int
 
     @F.pandas_udf("bigint")
     def class_of(length):
-        return length.map(lambda n: of_length[n])
+        return pd.Series(of_length[length.to_numpy()])
 
     @F.pandas_udf("bigint")
     def sequence_of(item, rank):
