@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from vulnscope.llm import language_id
 from vulnscope.llm.backoff_scores import backoff_scores
 from vulnscope.llm.chat_views import speaker_views
+from vulnscope.llm.minhash_copies import minhash_copies
 from vulnscope.llm.page_text import main_text
+from vulnscope.llm.phrase_mining import collocations
 from vulnscope.llm.piece_transducer import encode_pieces
 from vulnscope.llm.quality_rules import judge_documents
 from vulnscope.llm.sequence_packing import pack_documents
 from vulnscope.llm.shingle_join import near_copies
+from vulnscope.llm.source_divergence import source_divergences
 from vulnscope.llm.url_rules import judge_urls
 from vulnscope.llm.vector_search import nearest_vectors
 
@@ -76,3 +79,18 @@ def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents' tokens placed in sequences of 2048."""
     return pack_documents(_table(spark, source_dir, "documents"))
+
+
+def document_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The strongest fixed phrases of each language of the documents."""
+    return collocations(_table(spark, source_dir, "documents"))
+
+
+def document_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the documents' sources differ in their use of words."""
+    return source_divergences(_table(spark, source_dir, "documents"))
+
+
+def document_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Near copies among the documents, and the one of each group that stays."""
+    return minhash_copies(_table(spark, source_dir, "documents"))

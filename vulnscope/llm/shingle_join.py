@@ -37,7 +37,7 @@ SAME_SET = ("n_shingles", "first", "second")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     """Spreads the bits of 64-bit numbers."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     return x ^ (x >> np.uint64(29))
@@ -56,7 +56,7 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     size = min(words, len(hashes))
     shingles = np.full(len(hashes) - size + 1, size, np.uint64)
     for at in range(size):
-        shingles = _mix(shingles * MULTIPLIER + hashes[at : at + len(shingles)])
+        shingles = mix(shingles * MULTIPLIER + hashes[at : at + len(shingles)])
     return np.unique(shingles)
 
 
@@ -84,12 +84,12 @@ class PrefixIndex:
         found = []
         for size_class in range(own, largest.bit_length() + 1):
             n_groups = np.uint64(max(1, 2**size_class * 3 * (100 - self.percent) // 200))
-            group = ((_mix(tokens[frequent] * MULTIPLIER) >> np.uint64(32)) * n_groups) >> np.uint64(32)
+            group = ((mix(tokens[frequent] * MULTIPLIER) >> np.uint64(32)) * n_groups) >> np.uint64(32)
             counted = np.ones(len(tokens), np.int64)
             counted[frequent[np.unique(group, return_index=True)[1]]] = 0
             end = int(np.searchsorted(np.cumsum(counted), missing + 1)) + 1
             if end > len(tokens):  # too few pairs: two such sets meet in a prefix of single tokens
-                found.append(_mix(tokens[: missing + 1] + np.uint64(size_class)))
+                found.append(mix(tokens[: missing + 1] + np.uint64(size_class)))
             found.append(np.delete(tokens[:end], frequent[frequent < end]))
             found.append(self._pairs(tokens[frequent[frequent < end]], group[frequent < end], size_class))
         return np.unique(np.concatenate(found))
@@ -103,7 +103,7 @@ class PrefixIndex:
             same = group[apart:] == group[:-apart]
             if not same.any():
                 break
-            pairs.append(_mix(_mix(tokens[apart:][same] + np.uint64(size_class)) + tokens[:-apart][same]))
+            pairs.append(mix(mix(tokens[apart:][same] + np.uint64(size_class)) + tokens[:-apart][same]))
         return np.concatenate(pairs)
 
 
@@ -122,7 +122,7 @@ def _read_sets(docs: DataFrame, words: int) -> DataFrame:
             for at, text in enumerate(batch.column(1)):
                 tokens = shingle_set(text.as_py(), words)
                 np.add.at(cells, (tokens % np.uint64(CELLS)).astype(np.int64), 1)
-                found[:, at] = len(tokens), tokens.sum(dtype=np.uint64), _mix(tokens).sum(dtype=np.uint64)
+                found[:, at] = len(tokens), tokens.sum(dtype=np.uint64), mix(tokens).sum(dtype=np.uint64)
             none = [pa.nulls(batch.num_rows, kind) for kind in (pa.int32(), pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found.view(np.int64)), *none], names)
         blocks = [pa.array(range(CELL_BLOCKS), pa.int32()), pa.array([x.tobytes() for x in np.split(cells, CELL_BLOCKS)], pa.binary())]
@@ -170,7 +170,7 @@ def _candidate_links(docs: DataFrame, index: PrefixIndex, words: int, n_shares:
     def packed(ids: list[int], entries: list[np.ndarray]) -> pa.RecordBatch:
         keys, holders, least = _least_holders(np.concatenate(entries), np.repeat(np.array(ids, np.int64), [len(e) for e in entries]))
         tied = holders != least
-        ties = _mix(least[tied].view(np.uint64) * MULTIPLIER + np.uint64(1))
+        ties = mix(least[tied].view(np.uint64) * MULTIPLIER + np.uint64(1))
         keys, holders, _ = _least_holders(
             np.concatenate([keys[~tied], ties, ties]), np.concatenate([holders[~tied], holders[tied], least[tied]])
         )
@@ -232,7 +232,7 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return group
 
 
-def _verified_links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
+def verified_links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """Links that connect just those documents of a cluster that are similar.
 
     Large clusters are compared block by block.
@@ -275,7 +275,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     firsts = docs.join(distinct.select(F.col("id").alias("doc_id")).hint("shuffle_hash"), "doc_id", "left_semi")
     links = _candidate_links(firsts, PrefixIndex(percent, _cell_counts(read.where("block is not null"))), words, n_shares)
     clusters = components(links)
-    linked = components(_verified_links(docs, clusters, words, percent))
+    linked = components(verified_links(docs, clusters, words, percent))
     classes = distinct.join(linked.hint("merge"), "id", "left").select(*SAME_SET, F.coalesce("component", "id").alias("component_id"))
     return sets.join(classes.hint("merge"), [*SAME_SET], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
