@@ -28,7 +28,7 @@ PIECE_ENDS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
 PIECE_END, TEXT_END = b"\xff", b"\xff\xff"
 UNDETERMINED = "und"
 #: Bytes of text whose phrases a task holds at once, and bytes for each part of the hash range.
-STEP_BYTES, PART_BYTES = 8_000_000, 8_000_000
+STEP_BYTES, PART_BYTES = 4_000_000, 8_000_000
 #: Size of the table that tells survivors in the second pass.  Others that it lets
 #: pass are counted too and dropped by their count.
 SURVIVOR_BITS = 2**27
@@ -78,24 +78,27 @@ def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], list[
         yield langs, texts
 
 
-def _phrases(langs: list[str], texts: list[bytes], longest: int) -> tuple[list[bytes], np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """The words of ``texts``, the text that each belongs to, and for every length
-    from one word where phrases start and their keys, which depend on the language."""
+def _phrases(langs: list[str], texts: list[bytes], longest: int) -> tuple[list[bytes], np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
+    """The words of ``texts``, the text that each belongs to, and for one length
+    after the other where phrases start and their keys, which depend on the language."""
     words = (b" \xff\xff ".join(texts).replace(b"\n", b" \xff ") + b" \xff\xff").split()
     hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     text_end = hashes == np.uint64(xxh3_64_intdigest(TEXT_END))
     end = text_end | (hashes == np.uint64(xxh3_64_intdigest(PIECE_END)))
-    of_text, piece = np.cumsum(text_end), np.cumsum(end)
-    seeds = np.array([xxh3_64_intdigest(lang.encode()) for lang in langs], np.uint64)
-    starts = np.flatnonzero(~end)
-    keys = mix((hashes[starts] ^ seeds[of_text[starts]]) * MULTIPLIER)
-    found = [(starts, keys)]
-    for more in range(1, longest):
-        whole = piece[starts] == piece[np.minimum(starts + more, len(words) - 1)]
-        starts, keys = starts[whole], keys[whole]
-        keys = mix((keys + hashes[starts + more]) * MULTIPLIER)
-        found.append((starts, keys))
-    return words, of_text, found
+    of_text = np.cumsum(text_end, dtype=np.int32)
+
+    def of_length() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        piece, starts = np.cumsum(end, dtype=np.int32), np.flatnonzero(~end)
+        seeds = np.array([xxh3_64_intdigest(lang.encode()) for lang in langs], np.uint64)
+        keys = mix((hashes[starts] ^ seeds[of_text[starts]]) * MULTIPLIER)
+        yield starts, keys
+        for more in range(1, longest):
+            whole = piece[starts] == piece[np.minimum(starts + more, len(words) - 1)]
+            starts, keys = starts[whole], keys[whole]
+            keys = mix((keys + hashes[starts + more]) * MULTIPLIER)
+            yield starts, keys
+
+    return words, of_text, of_length()
 
 
 def _surviving_keys(rows: DataFrame, threshold: int, longest: int) -> tuple[DataFrame, np.uint64]:
@@ -110,20 +113,20 @@ def _surviving_keys(rows: DataFrame, threshold: int, longest: int) -> tuple[Data
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for langs, texts in _steps(batches):
-            keys = np.concatenate([keys for _, keys in _phrases(langs, texts, longest)[2]])
-            keys, counts = np.unique(_placed(keys, n_parts), return_counts=True)
-            part = keys >> np.uint64(32)
-            starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
-            spans = list(zip(starts, np.append(starts[1:], len(keys))))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(part[starts].astype(np.int64)),
-                    pa.array([int(counts[a:b].sum()) for a, b in spans], pa.int64()),
-                    pa.array([packed(np.diff(keys[a:b], prepend=part[a] << np.uint64(32))) for a, b in spans], pa.binary()),
-                    pa.array([packed(counts[a:b]) for a, b in spans], pa.binary()),
-                ],
-                ["part", "mass", "keys", "counts"],
-            )
+            for _, keys in _phrases(langs, texts, longest)[2]:
+                keys, counts = np.unique(_placed(keys, n_parts), return_counts=True)
+                part = keys >> np.uint64(32)
+                starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
+                spans = list(zip(starts, np.append(starts[1:], len(keys))))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(part[starts].astype(np.int64)),
+                        pa.array([int(counts[a:b].sum()) for a, b in spans], pa.int64()),
+                        pa.array([packed(np.diff(keys[a:b], prepend=part[a] << np.uint64(32))) for a, b in spans], pa.binary()),
+                        pa.array([packed(counts[a:b]) for a, b in spans], pa.binary()),
+                    ],
+                    ["part", "mass", "keys", "counts"],
+                )
 
     def summarize(table: pa.Table) -> pa.Table:
         summary = HeavyHitters(sum(table["mass"].to_pylist()) // threshold + 1)
@@ -176,9 +179,11 @@ def frequent_phrases(docs: DataFrame, threshold: int = 100, longest: int = 5) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for langs, texts in _steps(batches):
             words, of_text, found = _phrases(langs, texts, longest)
-            per_text = np.bincount(of_text[found[0][0]], minlength=len(texts)).tolist()
-            columns = [list(langs), [b""] * len(langs), [0] * len(langs), per_text]
+            columns: list[list] = [[], [], [], []]
             for n, (starts, keys) in enumerate(found, 1):
+                if n == 1:
+                    per_text = np.bincount(of_text[starts], minlength=len(texts)).tolist()
+                    columns = [list(langs), [b""] * len(langs), [0] * len(langs), per_text]
                 cells = _cells(_placed(keys, n_parts))
                 passed = (table.value[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 > 0
                 _, first, counts = np.unique(keys[passed], return_index=True, return_counts=True)
