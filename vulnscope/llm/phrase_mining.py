@@ -10,6 +10,7 @@ with itself.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ PIECE_END, TEXT_END = b"\xff", b"\xff\xff"
 UNDETERMINED = "und"
 #: Bytes of text whose phrases a task holds at once, and bytes for each part of the hash range.
 STEP_BYTES, PART_BYTES = 4_000_000, 8_000_000
+#: Different phrases that a task counts in the second pass before it sends them.
+PHRASES_PER_STEP = 300_000
 #: Size of the table that tells survivors in the second pass.  Others that it lets
 #: pass are counted too and dropped by their count.
 SURVIVOR_BITS = 2**27
@@ -177,28 +180,33 @@ def frequent_phrases(docs: DataFrame, threshold: int = 100, longest: int = 5) ->
     table = docs.sparkSession.sparkContext.broadcast(_survivor_table(survivors))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: defaultdict[str, Counter] = defaultdict(Counter)
         for langs, texts in _steps(batches):
             words, of_text, found = _phrases(langs, texts, longest)
-            columns: list[list] = [[], [], [], []]
             for n, (starts, keys) in enumerate(found, 1):
                 if n == 1:
-                    per_text = np.bincount(of_text[starts], minlength=len(texts)).tolist()
-                    columns = [list(langs), [b""] * len(langs), [0] * len(langs), per_text]
+                    for lang, n_words in zip(langs, np.bincount(of_text[starts], minlength=len(texts)).tolist()):
+                        totals[lang][b""] += n_words
                 cells = _cells(_placed(keys, n_parts))
                 passed = (table.value[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 > 0
                 _, first, counts = np.unique(keys[passed], return_index=True, return_counts=True)
                 starts = starts[passed][first]
-                columns[0] += [langs[at] for at in of_text[starts].tolist()]
-                columns[1] += [b" ".join(words[at : at + n]) for at in starts.tolist()]
-                columns[2] += [n] * len(starts)
-                columns[3] += counts.tolist()
-            types = (pa.string(), pa.binary(), pa.int32(), pa.int64())
-            arrays = [pa.array(values, kind) for values, kind in zip(columns, types)]
-            arrays[1] = arrays[1].cast(pa.string())
-            yield pa.RecordBatch.from_arrays(arrays, ["lang", "phrase", "n_words", "count"])
-
-    counted = rows.mapInArrow(count, "lang string, phrase string, n_words int, count bigint")
-    return counted.groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count")).where((F.col("count") >= threshold) | (F.col("n_words") == 0))
+                for at, text, n_found in zip(starts.tolist(), of_text[starts].tolist(), counts.tolist()):
+                    totals[langs[text]][b" ".join(words[at : at + n])] += n_found
+            if sum(map(len, totals.values())) > PHRASES_PER_STEP:
+                yield from _counted(totals)
+                totals.clear()
+        yield from _counted(totals)
+
+    n_words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))).alias("n_words")
+    counted = rows.mapInArrow(count, "lang string, phrase string, count bigint").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    return counted.where((F.col("count") >= threshold) | (F.col("phrase") == "")).select("lang", "phrase", n_words, "count")
+
+
+def _counted(totals: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+    for lang, counts in totals.items():
+        phrases = pa.array(list(counts), pa.binary()).cast(pa.string())
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(counts)), phrases, pa.array(list(counts.values()), pa.int64())], ["lang", "phrase", "count"])
 
 
 def collocations(docs: DataFrame, threshold: int = 100, longest: int = 5, best: int = 2000, cover_percent: int = 100) -> DataFrame:
