@@ -13,7 +13,6 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,13 +66,13 @@ def text_model(labelled: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> n
 def _text_evidence(text: Column, model: np.ndarray) -> Column:
     """Log-likelihood of the text in each language; null without letters."""
 
-    @F.pandas_udf("array<double>")
-    def evidence(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<double>")
+    def evidence(texts: pa.Array) -> pa.Array:
         found = []
-        for value in texts:
-            codes = trigram_codes(value)
+        for value in texts:  # one at a time: a batch of long texts is held once, not twice
+            codes = trigram_codes(value.as_py())
             found.append(model[:, codes].mean(axis=1) * min(len(codes), TEXT_EVIDENCE) if len(codes) else None)
-        return pd.Series(found, dtype=object)
+        return pa.array(found, pa.list_(pa.float64()))
 
     return evidence(text)
 
@@ -99,9 +98,15 @@ def identify_languages(
     is not ``kept``; one whose best language is less than even likely is not
     either.  Repeated rows are judged one by one.
     """
+    judged = _judged(docs, [F.col(id_col).alias("id")], model, languages)
+    return judged.select(F.col("id").alias(id_col), "language", "probability", "text_language", "kept")
+
+
+def _judged(docs: DataFrame, carried: list[Column], model: np.ndarray, languages: tuple[str, ...]) -> DataFrame:
+    """The ``carried`` columns of ``docs`` with the verdict of :func:`identify_languages`."""
     host = F.coalesce(F.col("host").cast("string"), F.lit(""))
     rows = docs.select(
-        F.col(id_col).alias("id"), F.lower(F.split_part(F.coalesce("declared", F.lit("")), F.lit("-"), F.lit(1))).alias("declared"),
+        *carried, F.lower(F.split_part(F.coalesce("declared", F.lit("")), F.lit("-"), F.lit(1))).alias("declared"),
         host.alias("host"), F.regexp_extract(host, r"\.([^.]*)$", 1).alias("suffix"), _text_evidence(F.col("text"), model).alias("scores"),
     ).withColumn("by_text", F.array_position("scores", F.array_max("scores")) - 1)
 
@@ -135,12 +140,12 @@ def identify_languages(
         .withColumn("probability", 1 / F.aggregate("fused", F.lit(0.0), lambda a, x: a + F.exp(x - F.array_max("fused"))))
     )
     names = F.array(*(F.lit(name) for name in languages))
-    return judged.select(
-        F.col("id").alias(id_col),
-        F.get(names, F.col("at") - 1).alias("language"),
-        "probability",
-        F.get(names, F.col("by_text").cast("int")).alias("text_language"),
-        F.coalesce(F.col("probability") >= LEAST_PROBABILITY, F.lit(False)).alias("kept"),
+    return judged.withColumns(
+        {
+            "language": F.get(names, F.col("at") - 1),
+            "text_language": F.get(names, F.col("by_text").cast("int")),
+            "kept": F.coalesce(F.col("probability") >= LEAST_PROBABILITY, F.lit(False)),
+        }
     )
 
 
@@ -162,6 +167,8 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 def keep_identified(docs: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
     """The rows of ``docs`` whose language could be told, with all their columns."""
-    whole = docs.select(F.struct("*").alias("row"), "text", "lang", "source")
-    judged = identify_languages(document_evidence(whole, "row"), text_model(docs, languages), languages, "row")
-    return judged.where("kept").select("row.*")
+    # Own names for the columns, which may be called like those of the evidence.
+    own = [f"_{at}" for at in range(len(docs.columns))]
+    evidence = docs.toDF(*own).select("*", *(F.col(own[docs.columns.index(c)]).alias(name) for c, name in (("text", "text"), ("lang", "declared"), ("source", "host"))))
+    judged = _judged(evidence, [F.col(c) for c in own], text_model(docs, languages), languages)
+    return judged.where("kept").select(*(F.col(c).alias(name) for c, name in zip(own, docs.columns)))
