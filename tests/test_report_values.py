@@ -15,6 +15,7 @@ from vulnscope.operators.trends import (
     issues_daily_flow_global,
     mttr_by_product,
     repository_daily_flow,
+    security_debt_chart,
 )
 
 STATUSES = [*OPEN, DEBT_STATUS, RISK_ACCEPTED, "fixed"]
@@ -130,3 +131,17 @@ def test_data_freshness(spark, hours, status):
     row = data_freshness(runs, NOON + dt.timedelta(hours=hours)).first()
     assert (row.last_snapshot_ts, row.hours_since_last_snapshot, row.freshness_status) == (NOON, hours, status)
     assert data_freshness(runs.limit(0), NOON).first().freshness_status == "STALE"
+
+
+def test_debt_chart(spark):
+    day = NOON.date()
+    daily = [(day - dt.timedelta(days=3), "a", "A", 4), (day - dt.timedelta(days=1), "a", "A", 2), (day + dt.timedelta(days=9), "late", "L", 1)]
+    frame = spark.createDataFrame(daily, "dt date, product_id string, product_name string, debt_remaining int")
+    summary = spark.createDataFrame([("a", 4, 2, 0.5), ("late", 1, 1, 0.0)], "product_id string, initial int, remaining int, velocity double")
+    rows = security_debt_chart(frame, summary, NOON, day + dt.timedelta(days=1)).orderBy("dt").collect()
+    assert [(r.dt - day).days for r in rows] == [-3, -2, -1, 0, 1] and {r.product_id for r in rows} == {"a"}
+    assert [r.actual_remaining for r in rows] == [4, 4, 2, 2, None]
+    assert [r.target_remaining for r in rows] == [4, 3, 2, 1, 0]
+    assert [r.forecast_remaining for r in rows] == [None, None, None, 2, 1.5]
+    # Both dates lie before every product's first day.
+    assert security_debt_chart(frame, summary, NOON - dt.timedelta(days=30), day - dt.timedelta(days=20)).count() == 0

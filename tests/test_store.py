@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.test_lifecycle import scenario
 from vulnscope.plans.history import STORED_TABLES, derive_history
+from vulnscope.sources.landed import LANDED_TABLES, read_landed
 from vulnscope.sources.store import HistoryStore
 from vulnscope.streaming.exports import start_export_stream
 
@@ -92,3 +93,30 @@ def test_late_run_is_applied_in_its_place(spark, landed, expected, scratch):
     store.load(manifests(landed, [1, 3, 4]))
     store.load(landed)
     assert snapshot_of(store.history(landed)) == expected
+
+
+def test_a_running_stream_reads_pages_that_land_after_its_start(spark, landed, expected, scratch):
+    landing = f"{scratch}/landing"
+
+    def land(ids):
+        for table in LANDED_TABLES[::-1]:  # the manifest comes last
+            rows = getattr(landed, table)
+            if "run_id" in rows.columns:
+                rows = rows.filter(F.col("run_id").isin(ids))
+            elif ids != [1]:
+                continue
+            rows.coalesce(1).write.mode("append").parquet(f"{landing}/{table}.parquet")
+
+    land([1])
+    exports = read_landed(spark, landing)
+    query = start_export_stream(spark, exports, exports.source_path("scan_runs"), f"{scratch}/store", available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        land([2, 3, 4])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    store = HistoryStore(spark, f"{scratch}/store")
+    assert {r.run_id: r.outcome for r in store.run_log().collect()} == {1: "applied", 2: "applied", 3: "no_mapping", 4: "applied"}
+    got = snapshot_of(store.history(landed))
+    assert got["issues_snapshot"] == expected["issues_snapshot"] and got["issue_status_events"] == expected["issue_status_events"]

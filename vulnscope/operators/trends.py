@@ -170,7 +170,8 @@ def security_debt_chart(debt_daily: DataFrame, summary: DataFrame, as_of, deadli
     """Burn-down per product and date, from its first daily row to the later of
     ``deadline`` and ``as_of``: actual remaining (carried forward, up to
     ``as_of``), a linear target to zero at ``deadline`` and a forecast from
-    ``as_of`` at the current velocity."""
+    ``as_of`` at the current velocity.  A product whose first row is later than
+    both dates has no rows."""
     end = date_literal(as_of)
     due = date_literal(deadline)
     daily = debt_daily.groupBy("product_id", "dt").agg(
@@ -181,9 +182,11 @@ def security_debt_chart(debt_daily: DataFrame, summary: DataFrame, as_of, deadli
         F.min("dt").alias("start"),
         F.max_by("_name", "dt").alias("product_name"),
     )
+    # Kept by the value, not by a filter, which may run after ``sequence`` has failed.
+    last = F.when(F.col("start") <= F.greatest(due, end), F.greatest(due, end))
     dates = spans.select(
         "product_id", "product_name", "start",
-        F.explode(F.sequence(F.col("start"), F.greatest(due, end), F.expr("INTERVAL 1 DAY"))).alias("dt"),
+        F.explode(F.sequence(F.col("start"), last, F.expr("INTERVAL 1 DAY"))).alias("dt"),
     )
     upto = Window.partitionBy("product_id").orderBy("dt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = F.last("_actual", ignorenulls=True).over(upto)

@@ -390,3 +390,31 @@ def library_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
 def vanished_issues(spark: SparkSession, source_dir: str) -> DataFrame:
     history = stored_history(spark, source_dir)
     return exposure.vanished_issues(history.with_ord("issues_snapshot"), history.security_debt_cohort)
+
+
+def issue_state_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _reporting(spark, source_dir).issue_state_periods()
+
+
+def open_count_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _reporting(spark, source_dir).open_count_bridge()
+
+
+def user_portfolio_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _reporting(spark, source_dir).user_portfolio_history()
+
+
+def remediation_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _reporting(spark, source_dir).remediation_curve()
+
+
+def open_issue_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _reporting(spark, source_dir).open_issue_subtotals()
+
+
+def scanner_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _reporting(spark, source_dir).scanner_quality()
+
+
+def fix_durability_by_product(spark: SparkSession, source_dir: str, days: int = 28) -> DataFrame:
+    return _reporting(spark, source_dir).fix_durability_by_product(days)

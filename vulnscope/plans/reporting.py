@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulnscope.operators import current as cur
-from vulnscope.operators import debt, mapping, reports, trends
+from vulnscope.operators import debt, mapping, periods, portfolio, remediation, reports, trends
 from vulnscope.plans.history import History
+from vulnscope.sources.staging import materialize
 
 
 def quarter_end(day: dt.date) -> dt.date:
@@ -137,6 +138,51 @@ class Reporting:
     def issues_daily_stock_summary(self) -> DataFrame:
         return trends.issues_daily_stock_summary(self.history.issues_daily_stock)
 
+    # -- state of every run ---------------------------------------------------
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        return self.history.with_ord("issues_snapshot")
+
+    @cached_property
+    def mapping_of_runs(self) -> DataFrame:
+        """The products that each applied run's repositories had, with its ``ord``."""
+        keys = self.snapshots.filter(F.col("repository_id").isNotNull()).select("ord", "repository_id")
+        answers = self.history.with_ord("repository_product_snapshot").select("ord", *mapping.ANSWER_COLUMNS)
+        return materialize(mapping.mapping_asof(keys, answers))
+
+    def day_rows(self) -> DataFrame:
+        """Reportable findings per product as of each local date's last applied run."""
+        service = self.history.service_products
+        last = self.history.runs.groupBy("dt").agg(F.max("ord").alias("ord"))
+        rows = self.snapshots.join(F.broadcast(last), "ord")  # one row per date
+        shown = cur.reportable(rows, mapping.service_only_repositories(self.mapping_of_runs, service), keys=("ord",))
+        return cur.by_product(shown, mapping.working_products(self.mapping_of_runs, service), keys=("ord",))
+
+    def issue_state_periods(self) -> DataFrame:
+        return periods.issue_state_periods(self.snapshots, self.history.runs)
+
+    def open_count_bridge(self) -> DataFrame:
+        run_mapping = mapping.working_products(self.mapping_of_runs, self.history.service_products)
+        return portfolio.open_count_bridge(self.snapshots, self.history.runs, run_mapping)
+
+    def user_portfolio_history(self) -> DataFrame:
+        return portfolio.user_portfolio_history(self.day_rows(), self.history.runs, self.history.product_grants)
+
+    # -- remediation and shared findings ---------------------------------------
+    def fix_durability_by_product(self, days: int = 28) -> DataFrame:
+        return remediation.fix_durability_by_product(
+            self.history.issue_status_events, self.history.issue_status_event_product, self.as_of, days
+        )
+
+    def remediation_curve(self) -> DataFrame:
+        return remediation.remediation_curve(self.by_product_rows, self.history.issue_status_events)
+
+    def open_issue_subtotals(self) -> DataFrame:
+        return portfolio.open_issue_subtotals(self.issues_current_rows, self.working_mapping)
+
+    def scanner_quality(self) -> DataFrame:
+        return portfolio.scanner_quality(self.latest, self.issues_current_rows)
+
     # -- the fourteen reporting datasets -------------------------------------
     def datasets(self) -> dict[str, DataFrame]:
         return {

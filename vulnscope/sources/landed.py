@@ -56,6 +56,11 @@ class LandedExports:
     def spark(self) -> SparkSession:
         return self.finding_items.sparkSession
 
+    def refreshed(self) -> LandedExports:
+        """The same exports with the files that landed since they were opened: an
+        opened table keeps the list of files that it found."""
+        return self if self.path is None else read_landed(self.spark, self.path, self.config)
+
     def manifests(self) -> DataFrame:
         """One row per run with a manifest: ``run_id, snapshot_ts`` (UTC) and
         ``ts``, the snapshot time as a reporting-zone wall clock.

@@ -28,10 +28,15 @@ def start_export_stream(
     store_root: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    interval: str = "1 minute",
 ):
     """Start the stream from ``manifest_path`` (a folder of manifest files, or
     a glob matching them; a single file path is not a valid stream source)
-    into the store at ``store_root``; return the streaming query."""
+    into the store at ``store_root``; return the streaming query.
+
+    It ends when all manifests that are there have been applied, or, without
+    ``available_now``, looks for new ones every ``interval``.
+    """
     store = HistoryStore(spark, store_root)
     reader = spark.readStream.schema(landed.scan_runs.schema)
     if max_files_per_trigger:
@@ -42,15 +47,17 @@ def start_export_stream(
         runs = batch.dropDuplicates(["run_id"])
         if runs.isEmpty():
             return
+        # The pages of these runs may have landed after the stream started.
+        exports = landed.refreshed()
         # A late run is applied in its place, which plans the newer ones again.
         known = store.decided_runs()
         if known is not None:
-            decided = landed.scan_runs.join(known, "run_id", "left_semi")
+            decided = exports.scan_runs.join(known, "run_id", "left_semi")
             runs = runs.unionByName(decided).dropDuplicates(["run_id"])
-        store.load(landed.with_manifests(runs))
+        store.load(exports.with_manifests(runs))
 
     writer = manifests.writeStream.foreachBatch(apply).option("checkpointLocation", f"{store.root}/_stream")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
