@@ -4,7 +4,9 @@ same tables as one backfill."""
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import Landed, finding
 from tests.test_lifecycle import scenario
+from vulnscope.operators.changes import stored_in_months_of
 from vulnscope.plans.history import STORED_TABLES, derive_history
 from vulnscope.sources.landed import LANDED_TABLES, read_landed
 from vulnscope.sources.store import HistoryStore
@@ -120,3 +122,21 @@ def test_a_running_stream_reads_pages_that_land_after_its_start(spark, landed, e
     assert {r.run_id: r.outcome for r in store.run_log().collect()} == {1: "applied", 2: "applied", 3: "no_mapping", 4: "applied"}
     got = snapshot_of(store.history(landed))
     assert got["issues_snapshot"] == expected["issues_snapshot"] and got["issue_status_events"] == expected["issue_status_events"]
+
+
+def test_a_backdated_repeat_is_found_in_its_own_month(spark, scratch):
+    L = Landed()
+    states = [("new_issue", "2026-02-27T00:00:00Z"), ("fixed", "2026-01-05T00:00:00Z"), ("new_issue", "2026-03-02T00:00:00Z"), ("fixed", "2026-01-05T00:00:00Z")]
+    for run_id, (status, changed) in enumerate(states, 1):
+        L.run(run_id, f"2026-03-0{run_id}T23:00:00").findings(run_id, [finding("a", status, statusChangedAt=changed)])
+    landed = L.lookup(1, "r1", [{"id": "p1", "name": "Payments"}]).build(spark)
+    store = HistoryStore(spark, f"{scratch}/store")
+    store.load(manifests(landed, [1, 2, 3]))
+    store.load(landed)
+    history = store.history(landed)
+    for table in (history.issue_status_events, history.issue_status_event_product):
+        assert table.count() == table.select("event_id").distinct().count() == 3
+    repeats = stored_in_months_of(spark.sql("SELECT timestamp_ntz'2026-01-20' AS event_ts"), history.issue_status_events)
+    assert repeats.count() == 1
+    plan = repeats._jdf.queryExecution().executedPlan().toString()
+    assert "event_month" in plan.split("PartitionFilters: [")[1].split("]")[0]

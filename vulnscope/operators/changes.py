@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnscope.functions.events import event_id, event_time
@@ -16,6 +16,22 @@ EVENT_COLUMNS = (
 EVENT_PRODUCT_COLUMNS = ("event_id", "event_ts", "issue_id", "product_id", "product_name")
 
 
+def event_month(event_ts: str = "event_ts") -> Column:
+    """The month by which stored events are partitioned."""
+    return F.trunc(F.to_date(event_ts), "month").alias("event_month")
+
+
+def stored_in_months_of(detected: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``stored`` (with its ``event_month``) that ``detected`` events may
+    repeat.
+
+    Events with equal ids have equal times, so only the partitions of the detected
+    months are read, however long the history is.  One value per month is collected.
+    """
+    months = [row["event_month"] for row in detected.select(event_month()).distinct().collect()]
+    return stored.filter(F.col("event_month").isin(months) if months else F.lit(False))
+
+
 def first_per_key(df: DataFrame, keys: list[str], order: str = "ord") -> DataFrame:
     """Keep the row with the smallest ``order`` per key (insert-if-absent)."""
     w = Window.partitionBy(*keys).orderBy(F.col(order))

@@ -117,7 +117,20 @@ TIME_SOURCES = (
 
 
 def normalize_findings(landed: LandedExports) -> DataFrame:
-    """One typed finding row per valid item of a run with a manifest.
+    """One typed finding row per valid item of a run with a manifest."""
+    return _typed(landed, _checked_findings(landed).filter(F.col("reason").isNull())).drop("reason")
+
+
+def dedup_with_rejects(landed: LandedExports) -> DataFrame:
+    """The rows of :func:`dedup_findings` and, with a ``reason``, those that
+    :func:`quarantine_finding_items` lists, from one parse of the items."""
+    typed = _typed(landed, _checked_findings(landed))
+    rejected = typed.withColumn("_rejected_seq", F.when(F.col("reason").isNotNull(), F.col("item_seq")))
+    return dedup_findings(rejected, ("run_id", "issue_id", "_rejected_seq")).drop("_rejected_seq")
+
+
+def _typed(landed: LandedExports, checked: DataFrame) -> DataFrame:
+    """``FINDING_COLUMNS`` and ``reason`` of parsed items.
 
     Times are built in stages (stripped alias text, ISO-padded text, typed
     value), each its own projection, so that the alias lookup and the strip run
@@ -131,10 +144,9 @@ def normalize_findings(landed: LandedExports) -> DataFrame:
         F.array_distinct(F.filter(F.transform(parsers, clean_text), lambda p: p.isNotNull()))
     )
     staged = (
-        _checked_findings(landed)
-        .filter(F.col("reason").isNull())
+        checked
         .select(
-            "item_seq", "run_id", "ts", "issue_id", "severity", "v",
+            "item_seq", "run_id", "ts", "issue_id", "severity", "reason", "v",
             F.lower(F.coalesce(clean_text(variant_text(v, "status")), F.lit(""))).alias("status"),
             first_clean(v, REPOSITORY_ID_ALIASES, ("repository",)).alias("repository_id"),
             *[strip_ws(first_alias(v, aliases)).alias(f"_{name}") for name, aliases in TIME_SOURCES],
@@ -172,15 +184,16 @@ def normalize_findings(landed: LandedExports) -> DataFrame:
         F.coalesce(times["updated_at"], times["completed_at"]).alias("updated_at"),
         times["completed_at"].alias("completed_at"),
         sla_deadline(v, off).alias("ra_deadline"),
+        "reason",
     )
 
 
-def dedup_findings(findings: DataFrame) -> DataFrame:
+def dedup_findings(findings: DataFrame, keys: tuple[str, ...] = ("run_id", "issue_id")) -> DataFrame:
     """One row per ``(run_id, issue_id)``: the most complete copy, ties to the
     lowest ``item_seq``.  ``first_seq`` is the lowest ``item_seq`` of the id in
     the run, whichever copy wins.  Ids compare exactly."""
     score = sum(F.col(c).isNotNull().cast("int") for c in COMPLETENESS_FIELDS)
-    by_issue = Window.partitionBy("run_id", "issue_id")
+    by_issue = Window.partitionBy(*keys)
     ranked = by_issue.orderBy(F.col("_score").desc(), F.col("item_seq"))
     return (
         findings.withColumn("_score", score)

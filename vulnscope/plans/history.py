@@ -22,11 +22,9 @@ from vulnscope.operators import changes, debt, mapping
 from vulnscope.operators.current import by_product, reportable
 from vulnscope.operators.normalize import (
     collect_repositories,
-    dedup_findings,
-    normalize_findings,
+    dedup_with_rejects,
     normalize_products,
     product_mapping_answers,
-    quarantine_finding_items,
 )
 from vulnscope.operators.runs import APPLIED, answering_runs, decide_runs
 from vulnscope.sources.landed import LandedExports
@@ -109,7 +107,8 @@ def plan_batch(
         landed = landed.for_runs(new_runs)
     scoped = landed.with_manifests(manifests)
 
-    deduped = materialize(dedup_findings(normalize_findings(scoped)))
+    items = materialize(dedup_with_rejects(scoped))
+    deduped = items.filter(F.col("reason").isNull()).drop("reason")
     base_ord = 0
     if prior is not None:
         base_ord = prior.runs.agg(F.max("ord")).first()[0] or 0
@@ -171,11 +170,12 @@ def plan_batch(
             prior.runs.filter(F.col("ord") == base_ord).select("run_id", "ord"), "run_id"
         ).select("issue_id", "status", "ord")
     detected = materialize(changes.detect_status_changes(snapshot, previous))
-    events = changes.insert_new_events(detected, prior.issue_status_events if prior is not None else None)
-    event_products = changes.insert_new_event_products(
-        changes.attribute_events_to_products(detected, run_mapping),
-        prior.issue_status_event_product if prior is not None else None,
-    )
+    stored_events = stored_products = None
+    if prior is not None:
+        stored_events = changes.stored_in_months_of(detected, prior.issue_status_events)
+        stored_products = changes.stored_in_months_of(detected, prior.issue_status_event_product)
+    events = changes.insert_new_events(detected, stored_events)
+    event_products = changes.insert_new_event_products(changes.attribute_events_to_products(detected, run_mapping), stored_products)
     cohort = debt.enroll_debt_cohort(snapshot, prior.security_debt_cohort if prior is not None else None)
     cohort_products = debt.enroll_debt_cohort_products(
         snapshot, run_mapping, prior.security_debt_cohort_product if prior is not None else None
@@ -197,13 +197,13 @@ def plan_batch(
         issues_snapshot=snapshot.select("run_id", *SNAPSHOT_COLUMNS, "first_seq"),
         products_snapshot=products,
         repository_product_snapshot=mapping_rows.select("run_id", *MAPPING_SNAPSHOT_COLUMNS),
-        issue_status_events=events.select("run_id", *changes.EVENT_COLUMNS),
-        issue_status_event_product=event_products.select("run_id", *changes.EVENT_PRODUCT_COLUMNS),
+        issue_status_events=events.select("run_id", *changes.EVENT_COLUMNS, changes.event_month()),
+        issue_status_event_product=event_products.select("run_id", *changes.EVENT_PRODUCT_COLUMNS, changes.event_month()),
         security_debt_cohort=cohort.select("run_id", *debt.COHORT_COLUMNS),
         security_debt_cohort_product=cohort_products.select("run_id", *debt.COHORT_PRODUCT_COLUMNS),
         issues_daily_stock=stock,
         security_debt_daily=debt_daily,
-        quarantined_items=quarantine_finding_items(scoped),
+        quarantined_items=items.filter(F.col("reason").isNotNull()).select("item_seq", "run_id", "reason"),
         service_products=landed.service_products,
         product_grants=landed.product_grants,
     )

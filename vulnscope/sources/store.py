@@ -13,6 +13,7 @@ earlier slices of the date even when it has fewer groups.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -53,9 +54,10 @@ class HistoryStore:
 
     # -- writing -------------------------------------------------------------
     def _write(self, name: str, df: DataFrame, load_id: str) -> None:
-        df.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id", "run_id").parquet(
-            self._path(name)
-        )
+        # Events are also divided by month, by which later loads look for repeats.
+        months = ["event_month"] if "event_month" in df.columns else []
+        rows = df.withColumn("load_id", F.lit(load_id))
+        rows.write.mode("append").partitionBy("load_id", "run_id", *months).parquet(self._path(name))
 
     def _read_load(self, name: str, load_id: str, schema: StructType) -> DataFrame:
         return (
@@ -76,7 +78,7 @@ class HistoryStore:
         rows = self.spark.read.parquet(self._path(SCHEMAS)).collect()
         out = {}
         for r in rows:
-            schema = StructType.fromJson(__import__("json").loads(r.schema_json))
+            schema = StructType.fromJson(json.loads(r.schema_json))
             out[r.name] = StructType([*schema.fields, *StructType.fromDDL("load_id string").fields])
         return out
 
