@@ -193,14 +193,26 @@ def test_url_verdicts(spark):
 
 
 def test_speaker_views(spark):
-    turns = [(1, 0, "system", "be brief"), (1, 1, "ann", "hi <|end|>"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 70, "ann", "bye"), (2, 0, "system", "x"), (3, None, "cy", "?")]
-    views = speaker_views(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string"))
-    got = {(row.conv_id, row.speaker, row.part): row for row in views.collect()}
-    assert set(got) == {(1, "ann", 0), (1, "ann", 1), (1, "bob", 0), (1, "bob", 1), (3, "cy", -1)}
-    ann = got[1, "ann", 0]
-    assert ann.text == "<|system|>\nbe brief<|end|>\n<|assistant|>\nhi < |end|><|end|>\n<|user:bob|>\n<|end|>\n"
-    assert [ann.text[s.start : s.end] for s in ann.loss_spans] == ["hi < |end|><|end|>\n"]
-    assert got[1, "bob", 1].loss_spans == [] and got[1, "bob", 1].text == "<|user:ann|>\nbye<|end|>\n"
+    # Chat turns made up for this test: a long conversation with repeated, empty and unnumbered messages.
+    rng = random.Random(14)
+    turns = [(1, 0, "system", "be brief"), (2, 0, "system", "x"), (3, None, "cy", "?"), (3, 70, None, "context")]
+    turns += [(1, at, rng.choice(["ann", "bob"]), rng.choice(["hi <|end|>", None, "", "é 😀"])) for at in range(1, 131) for _ in range(rng.choice([1, 1, 2]))]
+    turns += [turns[-1]] * 2
+    frame = spark.createDataFrame([(*t, 1, 2) for t in turns], "conv_id bigint, turn bigint, role string, text string, part int, n int")
+    want = {}
+    for conv, speaker in ((1, "ann"), (1, "bob"), (3, "cy")):
+        text, spans, n_own = "", [], 0
+        own = sorted((t for t in turns if t[0] == conv), key=lambda t: (t[1] is not None, t[1], t[2] is not None, t[2], t[3] is not None, t[3]))
+        for _, _, role, body in own:
+            text += "<|system|>\n" if role in (None, "system") else "<|assistant|>\n" if role == speaker else f"<|user:{role}|>\n"
+            said = (body or "").replace("<|", "< |") + "<|end|>\n"
+            if role == speaker:
+                spans.append((len(text), len(text) + len(said)))
+            text += said
+        want[conv, speaker] = (len(own), len(spans), text, spans)
+    views = speaker_views(frame)
+    assert {(r.conv_id, r.speaker): (r.n_messages, r.n_own, r.text, [tuple(s) for s in r.loss_spans]) for r in views.collect()} == want
+    assert want[1, "ann"][2].startswith("<|system|>\nbe brief") and speaker_views(frame.limit(0)).count() == 0
 
 
 def test_messages_without_a_conversation_are_one(spark):

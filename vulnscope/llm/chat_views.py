@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Turn numbers whose messages are rendered together, before the parts are joined.
 TURNS_PER_PART = 64
 CONTEXT_ROLES = ("system",)
 END = "<|end|>\n"
@@ -46,20 +47,31 @@ def _own_spans(pieces: Column) -> Column:
     return F.aggregate(pieces, F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans")), step)["spans"]
 
 
+def _joined(parts: Column) -> Column:
+    """The dialogue of all parts in order; their spans move by what stands before."""
+    none = F.array().cast("array<struct<start:bigint,end:bigint>>")
+
+    def step(acc: Column, part: Column) -> Column:
+        moved = F.transform(part["spans"], lambda s: F.struct((s["start"] + acc["at"]).alias("start"), (s["end"] + acc["at"]).alias("end")))
+        return F.struct((acc["at"] + F.length(part["text"])).alias("at"), F.concat(acc["spans"], moved).alias("spans"))
+
+    spans = F.aggregate(parts, F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans")), step)["spans"]
+    return F.struct(F.array_join(F.transform(parts, lambda part: part["text"]), "").alias("text"), spans.alias("loss_spans"))
+
+
 def speaker_views(conversations: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """One row per conversation, participant and part.
+    """One row per conversation and participant, with the whole dialogue.
 
-    A part holds ``turns_per_part`` consecutive turn numbers, so a conversation
-    of any length is written whole without gathering it in one task; ordinary
-    ones have one part.  Columns: ``conv_id``, ``speaker``, ``part``,
-    ``n_messages``, ``n_own``, ``text`` and ``loss_spans``.
+    Columns: ``conv_id``, ``speaker``, ``n_messages``, ``n_own``, ``text`` and
+    ``loss_spans``.  Messages are rendered in parts of ``turns_per_part``
+    consecutive turn numbers, so that one task never sorts and renders all
+    messages of a very long conversation; then the texts of the parts are joined.
 
     Roles in ``CONTEXT_ROLES`` and null roles are context, never a speaker; a
     conversation of context alone has no row.  Messages with a null ``conv_id``
-    are one conversation.  Equal rows count once, messages
-    with the same turn are ordered by role and text, those without a turn come
-    as part -1, a null text is an empty message, and further columns are
-    ignored.
+    are one conversation.  Repeated messages stay.  Messages with the same turn are
+    ordered by role and text, those without a turn come first, a null text is an
+    empty message, and further columns are ignored.
     """
     rows = conversations.select(
         "conv_id",
@@ -67,16 +79,20 @@ def speaker_views(conversations: DataFrame, turns_per_part: int = TURNS_PER_PART
         F.col("role").cast("string").alias("role"),
         F.col("text").cast("string").alias("text"),
     )
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(-1)).cast("bigint").alias("part")
-    parts = rows.groupBy("conv_id", part).agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("messages"))
+    part = F.floor(F.col("turn") / turns_per_part).cast("bigint").alias("part")
+    parts = rows.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("messages"))
     speakers = rows.where(~F.col("role").isin(*CONTEXT_ROLES)).select(F.col("conv_id").alias("spoken_in"), F.col("role").alias("speaker")).distinct()
     views = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("spoken_in"))).withColumn("pieces", _pieces(F.col("messages"), F.col("speaker")))
-    return views.select(
-        "conv_id",
-        "speaker",
+    rendered = F.struct(
         "part",
-        F.size("pieces").cast("bigint").alias("n_messages"),
-        F.size(F.filter("pieces", lambda p: p["own"])).cast("bigint").alias("n_own"),
         F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"])), "").alias("text"),
-        _own_spans(F.col("pieces")).alias("loss_spans"),
+        _own_spans(F.col("pieces")).alias("spans"),
+    )
+    own = F.size(F.filter("pieces", lambda p: p["own"]))
+    return (
+        views.select("conv_id", "speaker", rendered.alias("rendered"), F.size("pieces").alias("n"), own.alias("n_own"))
+        .groupBy("conv_id", "speaker")
+        .agg(F.sum("n").alias("n_messages"), F.sum("n_own").alias("n_own"), F.sort_array(F.collect_list("rendered")).alias("parts"))
+        .select("conv_id", "speaker", "n_messages", "n_own", _joined(F.col("parts")).alias("dialogue"))
+        .select("conv_id", "speaker", "n_messages", "n_own", "dialogue.text", "dialogue.loss_spans")
     )
