@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vulnscope.config import DEBT_STATUS, OPEN, RED
 from vulnscope.functions.text import strip_ws
 from vulnscope.operators.ordering import global_position
+from vulnscope.sources.staging import materialize
 
 SUBTOTAL_KEYS = {"by_product": "product_id", "by_severity": "severity", "by_status": "status_display", "by_scanner": "scanner"}
 
@@ -142,6 +143,51 @@ def user_portfolio_history(day_rows: DataFrame, days: DataFrame, grants: DataFra
     )
 
 
+def product_coverage_plan(by_product_rows: DataFrame) -> DataFrame:
+    """Products in the order in which each next one adds the most open findings that
+    none before it has; ties go to the smaller id.  Products that add nothing are
+    left out.
+
+    A product's gain only changes when one that shares findings with it is chosen.
+    So each round chooses, all at once, every product that comes before all products
+    it still shares findings with.  Few rounds are needed, and since gains only fall,
+    ordering all chosen products by gain gives the order of one-by-one choice.
+
+    Findings are first added up by their set of products, so a round's work depends on
+    how products overlap, not on how many findings there are.
+    """
+    open_ = by_product_rows.filter(F.col("is_unresolved_int") == 1)
+    sets = open_.groupBy("issue_id").agg(F.array_sort(F.collect_set("product_id")).alias("products"))
+    left = materialize(sets.groupBy("products").agg(F.count("*").alias("n")))
+    every = left.select("n", F.explode("products").alias("product_id"))
+    totals = every.groupBy("product_id").agg(F.sum("n").alias("open_total"))
+    chosen = None
+    while not left.isEmpty():
+        members = left.select("products", "n", F.explode("products").alias("product_id"))
+        gains = members.groupBy("product_id").agg(F.sum("n").alias("added"))
+        # The product of each set that would be chosen first.
+        place = F.struct((-F.col("added")).alias("loss"), "product_id")
+        firsts = members.join(gains, "product_id").groupBy("products").agg(F.min(place).alias("_first"))
+        ranked = left.join(firsts, "products").select("products", "n", "_first", F.explode("products").alias("product_id"))
+        leads = F.bool_and(F.col("_first.product_id") == F.col("product_id"))
+        winners = materialize(
+            ranked.groupBy("product_id").agg(leads.alias("_leads"), F.sum("n").alias("added")).filter("_leads").drop("_leads")
+        )
+        chosen = winners if chosen is None else chosen.unionByName(winners)
+        taken = left.select("products", F.explode("products").alias("product_id")).join(winners, "product_id").select("products")
+        left = materialize(left.join(taken, "products", "left_anti"))
+    if chosen is None:
+        chosen = totals.select("product_id", F.col("open_total").alias("added"))  # no rows
+    names = open_.groupBy("product_id").agg(F.max("product_name").alias("product_name"))
+    order = Window.orderBy(F.desc("added"), "product_id")  # one row per product
+    covered = F.sum("added").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    whole = F.sum("added").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return chosen.join(totals, "product_id").join(names, "product_id").select(
+        F.row_number().over(order).alias("position"), "product_id", "product_name", "open_total", "added",
+        (F.lit(100.0) * covered / whole).alias("covered_pct"),
+    )
+
+
 def scanner_quality(latest: DataFrame, current: DataFrame) -> DataFrame:
     """Per scanner, the findings it reports, those no other scanner reports, and how
     many of its closed findings were false positives.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ INCOMPLETE = "incomplete"
 EMPTY = "empty"
 NO_MAPPING = "no_mapping"
 APPLIED = "applied"
+WITHDRAWN = "withdrawn"
 
 
 def known_manifests(landed: LandedExports, decided_before: DataFrame | None = None) -> DataFrame:
@@ -25,12 +28,16 @@ def known_manifests(landed: LandedExports, decided_before: DataFrame | None = No
 
 
 def decide_runs(
-    landed: LandedExports, deduped: DataFrame, decided_before: DataFrame | None = None, lookups: DataFrame | None = None
+    landed: LandedExports,
+    deduped: DataFrame,
+    decided_before: DataFrame | None = None,
+    lookups: DataFrame | None = None,
+    withdrawn: Collection[int] = (),
 ) -> DataFrame:
     """Outcome of every run not decided before: ``run_id, snapshot_ts, outcome``.
 
     ``snapshot_ts`` is the manifest time as a reporting-zone wall clock.  In
-    order: ``no_manifest``; ``incomplete`` (a shard's page chain is not
+    order: ``no_manifest``; ``withdrawn`` (taken out by hand); ``incomplete`` (a shard's page chain is not
     accepted); ``empty`` (no valid finding, so nothing is written, not even
     products); ``no_mapping`` (a repository among its valid findings has no
     successful lookup in this run nor in an earlier one with a manifest,
@@ -71,6 +78,7 @@ def decide_runs(
             "run_id",
             F.col("ts").alias("snapshot_ts"),
             F.when(F.col("ts").isNull(), F.lit(NO_MANIFEST))
+            .when(F.col("run_id").isin(list(withdrawn)), F.lit(WITHDRAWN))
             .when(F.col("_incomplete"), F.lit(INCOMPLETE))
             .when(F.col("_nonempty").isNull(), F.lit(EMPTY))
             .when(F.col("_lacking"), F.lit(NO_MAPPING))

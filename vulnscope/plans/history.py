@@ -11,8 +11,9 @@ all runs is a backfill; both give the same tables.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, fields, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +47,19 @@ STOCK_COLUMNS = (
 )
 DEBT_DAILY_COLUMNS = ("dt", "product_id", "product_name", "severity", "debt_remaining", "fixed_cnt")
 
+# The nine history tables as users know them: name -> stored table and its columns.
+HISTORIES = {
+    "issue_snapshot_history": ("issues_snapshot", SNAPSHOT_COLUMNS),
+    "product_snapshot_history": ("products_snapshot", PRODUCT_SNAPSHOT_COLUMNS),
+    "repository_product_history": ("repository_product_snapshot", MAPPING_SNAPSHOT_COLUMNS),
+    "status_event_log": ("issue_status_events", changes.EVENT_COLUMNS),
+    "event_product_log": ("issue_status_event_product", changes.EVENT_PRODUCT_COLUMNS),
+    "debt_cohort": ("security_debt_cohort", debt.COHORT_COLUMNS),
+    "debt_cohort_products": ("security_debt_cohort_product", debt.COHORT_PRODUCT_COLUMNS),
+    "issues_daily_stock_history": ("issues_daily_stock", STOCK_COLUMNS),
+    "security_debt_daily_history": ("security_debt_daily", DEBT_DAILY_COLUMNS),
+}
+
 
 @dataclass(frozen=True)
 class History:
@@ -88,6 +102,7 @@ def plan_batch(
     landed: LandedExports,
     prior: History | None = None,
     stage: Callable[[str, DataFrame], DataFrame] | None = None,
+    withdrawn: Collection[int] = (),
 ) -> History:
     """Plan the rows one load adds for the runs not decided by ``prior``.
 
@@ -95,6 +110,7 @@ def plan_batch(
     holds only new rows; ``runs`` and ``decisions`` list this batch's runs.
     ``stage``, when given, writes the new snapshot and returns it read back, so
     every later table is computed from stored rows instead of the raw pages.
+    Runs in ``withdrawn`` are skipped.
     """
     spark = landed.spark
     svc = landed.service_products.select("product_id")
@@ -113,7 +129,7 @@ def plan_batch(
     if prior is not None:
         base_ord = prior.runs.agg(F.max("ord")).first()[0] or 0
     decided_before = prior.decisions if prior is not None else None
-    decisions = materialize(decide_runs(scoped, deduped, decided_before, all_landed.repo_lookups))
+    decisions = materialize(decide_runs(scoped, deduped, decided_before, all_landed.repo_lookups, withdrawn))
     # One row per applied export run of the batch: numbering them in a single
     # ordered window is bounded by the number of runs, not by findings.
     runs = (
@@ -327,6 +343,37 @@ def _debt_remaining_by_day(members: DataFrame, day: DataFrame, snapshot: DataFra
     )
 
 
+def history_corrections(before: History, after: History, rewritten: DataFrame) -> DataFrame:
+    """Per history table and run, its rows in two states of the history, and how many
+    of the later ones differ from every earlier row of the run.
+
+    ``rewritten`` lists the runs (``run_id``) that were planned again in between.
+    Only their rows are compared; those of other runs are the same and just counted.
+    """
+    rewritten = F.broadcast(rewritten.select("run_id").distinct())  # one row per run
+
+    def of_table(name: str, table: str, columns: tuple[str, ...]) -> DataFrame:
+        def side(history: History, at: int) -> DataFrame:
+            rows = getattr(history, table).join(rewritten, "run_id", "left_semi")
+            return rows.groupBy("run_id", *columns).agg(F.count("*").alias("_n")).withColumn("_after", F.lit(at))
+
+        earlier, later = (F.sum(F.when(F.col("_after") == at, F.col("_n")).otherwise(0)) for at in (0, 1))
+        compared = (
+            side(before, 0).unionByName(side(after, 1))
+            .groupBy("run_id", *columns).agg(earlier.alias("_earlier"), later.alias("_later"))
+            .groupBy("run_id")
+            .agg(
+                F.sum("_earlier").alias("rows_before"), F.sum("_later").alias("rows_after"),
+                F.sum(F.when(F.col("_earlier") == 0, F.col("_later")).otherwise(0)).alias("rows_new"),
+            )
+        )
+        kept = getattr(after, table).join(rewritten, "run_id", "left_anti").groupBy("run_id").agg(F.count("*").alias("rows_before"))
+        rows = compared.unionByName(kept.select("*", F.col("rows_before").alias("rows_after"), F.lit(0).cast("bigint").alias("rows_new")))
+        return rows.select(F.lit(name).alias("history"), F.col("run_id").cast("bigint").alias("run_id"), "rows_before", "rows_after", "rows_new")
+
+    return reduce(DataFrame.unionByName, (of_table(name, *stored) for name, stored in HISTORIES.items()))
+
+
 def derive_history(landed: LandedExports) -> History:
     """The history that loading every landed run in order produces, planned in
     one batch without writing anything."""

@@ -24,6 +24,7 @@ from vulnscope.plans.history import (
     PRODUCT_SNAPSHOT_COLUMNS,
     SNAPSHOT_COLUMNS,
     STOCK_COLUMNS,
+    history_corrections,
 )
 from vulnscope.operators.runs import decide_runs
 from vulnscope.plans.reporting import Reporting
@@ -200,6 +201,32 @@ def load_exports_streaming(spark: SparkSession, source_dir: str, store_dir: str
     return stream_exports(spark, _landed(spark, source_dir), store_dir or _store_root(spark))
 
 
+def withdraw_run(spark: SparkSession, source_dir: str, run_id: int | None = None, store_dir: str | None = None) -> DataFrame:
+    """Load a history store, take one applied run (by default the middle one) out of
+    it again, and return per history table and run how many rows that changed."""
+    from vulnscope.sources.store import HistoryStore
+
+    landed = _landed(spark, source_dir)
+    store = HistoryStore(spark, store_dir or _store_root(spark))
+    store.load(landed)
+    loaded = store.last_load()
+    before = store.history(landed, load_no=loaded)
+    if run_id is None:
+        applied = [r.run_id for r in before.runs.orderBy("ord").select("run_id").collect()]  # one id per run
+        run_id = applied[(len(applied) - 1) // 2] if applied else None
+    if run_id is not None:
+        store.withdraw(landed, run_id)
+    return history_corrections(before, store.history(landed), store.run_log().filter(F.col("load_no") > loaded))
+
+
+def red_zone_alerts(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stream the manifests of ``source_dir`` and return, per applied run, which users
+    are told of which findings that newly entered the red zone."""
+    from vulnscope.streaming.alerts import stream_alerts
+
+    return stream_alerts(spark, _landed(spark, source_dir), store_dir or _store_root(spark))
+
+
 # -- current state -------------------------------------------------------------
 def latest_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return _reporting(spark, source_dir).latest.select(*LATEST_COLUMNS)
@@ -412,6 +439,10 @@ def open_issue_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
     return _reporting(spark, source_dir).open_issue_subtotals()
 
 
+def product_coverage_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _reporting(spark, source_dir).product_coverage_plan()
+
+
 def scanner_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return _reporting(spark, source_dir).scanner_quality()
 

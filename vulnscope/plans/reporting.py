@@ -180,6 +180,9 @@ class Reporting:
     def open_issue_subtotals(self) -> DataFrame:
         return portfolio.open_issue_subtotals(self.issues_current_rows, self.working_mapping)
 
+    def product_coverage_plan(self) -> DataFrame:
+        return portfolio.product_coverage_plan(self.by_product_rows)
+
     def scanner_quality(self) -> DataFrame:
         return portfolio.scanner_quality(self.latest, self.issues_current_rows)
 

@@ -29,6 +29,7 @@ def start_export_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     interval: str = "1 minute",
+    store_type: type[HistoryStore] = HistoryStore,
 ):
     """Start the stream from ``manifest_path`` (a folder of manifest files, or
     a glob matching them; a single file path is not a valid stream source)
@@ -37,7 +38,7 @@ def start_export_stream(
     It ends when all manifests that are there have been applied, or, without
     ``available_now``, looks for new ones every ``interval``.
     """
-    store = HistoryStore(spark, store_root)
+    store = store_type(spark, store_root)
     reader = spark.readStream.schema(landed.scan_runs.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
