@@ -142,12 +142,13 @@ class HistoryStore:
             if name != "issues_snapshot":
                 self._write(name, getattr(batch, name), load_id)
         schemas = self._schemas()
-        written = {name: self._read_load(name, load_id, schemas[name]) for name in DATA_TABLES}
-        for name, rows in self.derived(replace(batch, **written), prior, since).items():
+        answers = "repository_product_snapshot"
+        stored = replace(batch, repository_product_snapshot=self._read_load(answers, load_id, schemas[answers]))
+        for name, rows in self.derived(stored, prior, since).items():
             self._write(name, rows, load_id)
         counts = {}
         for name, column in (("issues_snapshot", "issues"), ("issue_status_events", "events"), ("security_debt_cohort", "debt_entries")):
-            counts[column] = written[name].groupBy("run_id").agg(F.count("*").alias(column))
+            counts[column] = self._read_load(name, load_id, schemas[name]).groupBy("run_id").agg(F.count("*").alias(column))
         log = (
             batch.decisions.filter(F.col("snapshot_ts").isNotNull())
             .join(batch.runs.select("run_id", "ord", "dt"), "run_id", "left")
