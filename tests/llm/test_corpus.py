@@ -14,7 +14,7 @@ from vulnscope.llm import language_id, page_text
 from vulnscope.llm.backoff_scores import backoff_scores
 from vulnscope.llm.chat_views import speaker_views
 from vulnscope.llm.page_text import PageBlocks, composed_page, labelled_page, main_text, trained_labeller
-from vulnscope.llm.piece_transducer import PieceTransducer, encode_pieces
+from vulnscope.llm.piece_transducer import PieceTransducer, encode_pieces, piece_trie
 from vulnscope.llm.quality_rules import judge_documents, keep_documents, policy_ablation
 from vulnscope.llm.sequence_packing import length_class, pack_documents, solve_patterns
 from vulnscope.llm.shingle_join import CELLS, PrefixIndex, keep_first_copies, near_copies
@@ -115,7 +115,7 @@ def test_the_path_of_least_cost_is_taken():
     own = PieceTransducer(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     own.apart.clear()
     own._stay_apart = lambda left, right: True  # several paths lead to a place
-    own.halves = dict.fromkeys(("▁ab", "bcd", "cd"))
+    own.arcs = piece_trie(("▁ab", "bcd", "cd"))
     own.id_of = {piece: at for at, piece in enumerate(("▁", "a", "b", "c", "d", "▁ab", "bcd", "cd"))}
     assert own["abcd"] == (5, 7)
 

@@ -12,7 +12,8 @@ tropical semiring, where each arc costs one, is the word's encoding, the same as
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -26,6 +27,17 @@ SPACE = "▁"
 REMEMBERED_WORDS = 600_000
 
 
+def piece_trie(pieces: Iterable[str]) -> dict:
+    """Nested dictionaries by character; a piece stands under ``""`` where it ends."""
+    trie: dict = {}
+    for piece in pieces:
+        node = trie
+        for char in piece:
+            node = node.setdefault(char, {})
+        node[""] = piece
+    return trie
+
+
 class PieceTransducer(dict):
     """Maps a word, without its leading space, to the ids of its shortest path."""
 
@@ -44,11 +56,10 @@ class PieceTransducer(dict):
         self.byte_ids = {self.bytes_of[i][0]: i for i in ids if model.is_byte(i)}
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.id_of = {model.id_to_piece(i): i for i in plain}
-        self.longest = max(map(len, self.id_of))
         self.space_runs = {len(p): i for p, i in self.id_of.items() if not p.strip(SPACE)}
         self.rank: dict[str, int] = {}
         self.halves: dict[str, tuple[str, str]] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.apart: defaultdict[str, dict[str, bool]] = defaultdict(dict)
         merged = sorted((-model.get_score(i), i) for p, i in self.id_of.items() if len(p) > 1 and p.strip(SPACE))
         for rank, (_, i) in enumerate(merged):
             piece = model.id_to_piece(i)
@@ -57,6 +68,7 @@ class PieceTransducer(dict):
                 if all(len(x) == 1 or x in self.halves for x in (left, right)) and self._stay_apart(left, right):
                     self.rank[piece], self.halves[piece] = rank, (left, right)
                     break
+        self.arcs = piece_trie(self.halves)
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging in order leaves a border between two pieces.
@@ -80,23 +92,30 @@ class PieceTransducer(dict):
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
             self.apart.clear()
-        text, halves, apart = SPACE + word, self.halves, self.apart
+        text, apart = SPACE + word, self.apart
         # For each place: the last piece -> (cost, place before, piece before).
         states: list[dict[str, tuple[int, int, str]]] = [{} for _ in range(len(text) + 1)]
         states[0][""] = (0, 0, "")
         for at, here in enumerate(states[:-1]):
             if not here:
                 continue
-            for end in range(at + 1, min(at + self.longest, len(text)) + 1):
-                piece = text[at:end]
-                if end > at + 1 and piece not in halves:
-                    continue
-                for last, (cost, _, _) in here.items():
-                    free = apart.get((last, piece))
+            pieces, node = [text[at]], self.arcs.get(text[at])
+            end = at + 1
+            while node and end < len(text):
+                node = node.get(text[end])
+                end += 1
+                if node and "" in node:
+                    pieces.append(node[""])
+            for last, (cost, _, _) in here.items():
+                known, cost = apart[last], cost + 1
+                for piece in pieces:
+                    free = known.get(piece)
                     if free is None:
-                        free = apart[last, piece] = not last or self._stay_apart(last, piece)
-                    if free and (piece not in states[end] or cost + 1 < states[end][piece][0]):
-                        states[end][piece] = (cost + 1, at, last)
+                        free = known[piece] = not last or self._stay_apart(last, piece)
+                    if free:
+                        there = states[at + len(piece)]
+                        if piece not in there or cost < there[piece][0]:
+                            there[piece] = (cost, at, last)
         at, last, path = len(text), min(states[-1], key=lambda p: states[-1][p][0]), []
         while at:
             path.append(last)
