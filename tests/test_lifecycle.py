@@ -120,6 +120,15 @@ def test_current_state(history):
     assert all(checks.values()), checks
 
 
+def test_registered_datasets(spark, history):
+    counts = {r.dataset: r.rows for r in Reporting(history).store_current().register_datasets().collect()}
+    assert len(counts) == 14
+    assert (counts["issues_current"], counts["red_zone"], counts["appsec_summary"], counts["data_freshness"]) == (5, 1, 1, 1)
+    for name, frame in Reporting(history).datasets().items():
+        rows = sorted(map(str, frame.collect()))
+        assert counts[name] == len(rows) and sorted(map(str, spark.table(name).collect())) == rows, name
+
+
 def test_debt_reports(history):
     rep = Reporting(history, deadline=dt.date(2026, 3, 31))
     current = rep.security_debt_current().collect()

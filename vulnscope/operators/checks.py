@@ -4,27 +4,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnscope.config import HIDDEN
 from vulnscope.operators.reports import latest_products
 
 
-def _check(name: str, expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """Two tagged rows of a check, from one-row frames holding ``v``."""
-    tag = [F.lit(name).alias("check")]
-    return expected.select(*tag, F.lit("expected").alias("side"), F.col("v").cast("bigint").alias("v")).unionByName(
-        actual.select(*tag, F.lit("actual").alias("side"), F.col("v").cast("bigint").alias("v"))
-    )
-
-
-def _value(df: DataFrame, expr) -> DataFrame:
-    return df.agg(expr.alias("v"))
-
-
-def _const(df: DataFrame, value: int) -> DataFrame:
-    return df.sparkSession.range(1).select(F.lit(value).alias("v"))
+def _figures(rows: DataFrame, **values: Column) -> DataFrame:
+    """One row per aggregate of ``values``, as ``key, value``, from one pass over ``rows``."""
+    one = rows.agg(*(F.coalesce(value, F.lit(0)).cast("bigint").alias(name) for name, value in values.items()))
+    return one.select(F.explode(F.create_map(*(x for name in values for x in (F.lit(name), F.col(name))))))
 
 
 def reconcile_kpis(
@@ -38,42 +28,48 @@ def reconcile_kpis(
     products_snapshot: DataFrame,
     service_products: DataFrame,
 ) -> DataFrame:
-    """One row per check: ``check, expected, actual, ok``."""
-    svc = service_products.select("product_id")
-    visible = latest.filter(~F.col("status").isin(*HIDDEN))
-    dropped = visible.join(service_only.select("repository_id"), "repository_id", "left_semi")
-    raw_split_actual = (
-        issues_current.select(F.lit(1).alias("n"))
-        .unionByName(latest.filter(F.col("status").isin(*HIDDEN)).select(F.lit(1).alias("n")))
-        .unionByName(dropped.select(F.lit(1).alias("n")))
-        .agg(F.count("*").alias("v"))
-    )
-    pairs = by_product_rows.groupBy("issue_id", "product_id").count().filter(F.col("count") > 1)
-    checks = [
-        _check("raw_split", _value(latest, F.count_distinct("issue_id")), raw_split_actual),
-        _check("hidden_leak", _const(latest, 0), _value(issues_current, F.count_if(F.col("status").isin(*HIDDEN)))),
-        _check(
-            "service_leak", _const(latest, 0),
-            _value(by_product_rows.join(svc, "product_id", "left_semi"), F.count("*")),
-        ),
-        _check(
-            "open_split", summary.select(F.col("open_total").alias("v")),
-            summary.select((F.col("open_critical") + F.col("open_high")).alias("v")),
+    """One row per check: ``check, expected, actual, ok``.
+
+    Each table is added up once, and the checks compare the few figures that result.
+    """
+    hidden, in_service = F.col("status").isin(*HIDDEN), F.col("_service").isNotNull()
+    service_repositories = service_only.select("repository_id", F.lit(True).alias("_service")).distinct()
+    service = service_products.select("product_id", F.lit(True).alias("_service")).distinct()
+    pairs = by_product_rows.groupBy("issue_id", "product_id").agg(F.count("*").alias("_n"))
+    products = latest_products(products_snapshot).join(service, "product_id", "left_anti")
+    figures = [
+        _figures(
+            latest.join(service_repositories, "repository_id", "left"),
+            raw=F.count_distinct("issue_id"), raw_hidden=F.count_if(hidden), raw_service=F.count_if(~hidden & in_service),
         ),
-        _check("summary_rows", _const(latest, 1), _value(summary, F.count("*"))),
-        _check("freshness_rows", _const(latest, 1), _value(freshness, F.count("*"))),
-        _check("duplicate_pairs", _const(latest, 0), _value(pairs, F.count("*"))),
-        _check(
-            "product_rows", _value(comparison, F.count("*")),
-            _value(latest_products(products_snapshot).join(svc, "product_id", "left_anti"), F.count_distinct("product_id")),
+        _figures(issues_current, current=F.count("*"), current_hidden=F.count_if(hidden)),
+        _figures(
+            pairs.join(service, "product_id", "left"),
+            service_rows=F.sum(F.when(in_service, F.col("_n"))), repeated_pairs=F.count_if(F.col("_n") > 1),
         ),
+        _figures(summary, summaries=F.count("*"), open=F.max("open_total"), open_parts=F.max(F.col("open_critical") + F.col("open_high"))),
+        _figures(freshness, freshness=F.count("*")),
+        _figures(comparison, compared=F.count("*")),
+        _figures(products, products=F.count_distinct("product_id")),
+    ]
+    value = F.col("_figures").getItem
+    checks = {
+        "raw_split": (value("raw"), value("current") + value("raw_hidden") + value("raw_service")),
+        "hidden_leak": (F.lit(0), value("current_hidden")),
+        "service_leak": (F.lit(0), value("service_rows")),
+        "open_split": (value("open"), value("open_parts")),
+        "summary_rows": (F.lit(1), value("summaries")),
+        "freshness_rows": (F.lit(1), value("freshness")),
+        "duplicate_pairs": (F.lit(0), value("repeated_pairs")),
+        "product_rows": (value("compared"), value("products")),
+    }
+    sides = [
+        F.struct(F.lit(name).alias("check"), expected.cast("bigint").alias("expected"), actual.alias("actual"))
+        for name, (expected, actual) in checks.items()
     ]
-    sides = reduce(DataFrame.unionByName, checks)
     return (
-        sides.groupBy("check")
-        .agg(
-            F.max(F.when(F.col("side") == "expected", F.col("v"))).alias("expected"),
-            F.max(F.when(F.col("side") == "actual", F.col("v"))).alias("actual"),
-        )
+        reduce(DataFrame.unionByName, figures)
+        .agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("_figures"))  # a dozen figures
+        .select(F.inline(F.array(*sides)))
         .withColumn("ok", F.col("expected") == F.col("actual"))
     )

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-OPEN_STATUSES = ("new_issue", "recurrent", "confirmed", "risk_accepted", "reopened", "security-debt")
+from vulnscope.config import OPEN
 
 
 def library_exposure(latest: DataFrame, current: DataFrame, working_mapping: DataFrame) -> DataFrame:
     """One row per library named in unresolved findings of the latest snapshot,
-    with the issues, versions, CVEs, repositories and products it affects."""
+    with the issues, versions, CVEs, repositories and products it affects.
+
+    ``latest`` has one row per issue, so issues are added up by version, CVE and
+    repository first; only these sums are repeated for the distinct counts.
+    """
     unresolved = current.filter(F.col("is_unresolved_int") == 1).select("issue_id")
     rows = latest.filter(F.col("library_name").isNotNull()).join(unresolved, "issue_id", "left_semi")
     products = (
@@ -19,10 +23,12 @@ def library_exposure(latest: DataFrame, current: DataFrame, working_mapping: Dat
         .groupBy("library_name").agg(F.count_distinct("product_id").alias("products"))
     )
     return (
-        rows.groupBy("library_name")
+        rows.groupBy("library_name", "library_version", "cve_id", "repository_id")
+        .agg(F.count("*").alias("issues"), F.count_if(F.col("severity") == "CRITICAL").alias("critical"))
+        .groupBy("library_name")
         .agg(
-            F.count_distinct("issue_id").alias("issues"),
-            F.count_distinct(F.when(F.col("severity") == "CRITICAL", F.col("issue_id"))).alias("critical"),
+            F.sum("issues").alias("issues"),
+            F.sum("critical").alias("critical"),
             F.count_distinct("library_version").alias("versions"),
             F.count_distinct("cve_id").alias("cves"),
             F.count_distinct("repository_id").alias("repositories"),
@@ -45,7 +51,7 @@ def vanished_issues(snapshots: DataFrame, cohort: DataFrame) -> DataFrame:
     return (
         snapshots.groupBy("issue_id").agg(last, F.max("ord").alias("ord"))
         .select("issue_id", "last.*", "ord", F.lit(n_runs.first()[0]).alias("_latest"))
-        .filter((F.col("ord") < F.col("_latest")) & F.col("status").isin(*OPEN_STATUSES))
+        .filter((F.col("ord") < F.col("_latest")) & F.col("status").isin(*OPEN))
         .join(repositories, "repository_id", "left")
         .join(in_debt, "issue_id", "left")
         .select(

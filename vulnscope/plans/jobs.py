@@ -345,7 +345,7 @@ def debt_fixed_on_day(spark: SparkSession, source_dir: str, dt=None) -> DataFram
 
 
 def reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
-    rep = _reporting(spark, source_dir)
+    rep = _reporting(spark, source_dir).store_current()
     h = rep.history
     return reconcile_kpis(
         rep.latest, rep.issues_current_rows, rep.service_only, rep.by_product_rows, rep.appsec_summary(),
@@ -354,7 +354,7 @@ def reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def register_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _reporting(spark, source_dir).register_datasets()
+    return _reporting(spark, source_dir).store_current().register_datasets()
 
 
 # -- history reports -------------------------------------------------------------

@@ -77,6 +77,13 @@ class Reporting:
     def by_product_rows(self) -> DataFrame:
         return cur.by_product(self.issues_current_rows, self.working_mapping)
 
+    def store_current(self) -> Reporting:
+        """Write the current findings, alone and per product, for jobs that read them
+        for several reports."""
+        self.issues_current_rows = materialize(self.issues_current_rows)
+        self.by_product_rows = materialize(self.by_product_rows)
+        return self
+
     def issues_current_by_product(self) -> DataFrame:
         return self.by_product_rows.select(*cur.BY_PRODUCT_COLUMNS)
 
