@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Folders that the innermost ``passing_stages`` block has written so far.
+_PASSING: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor must reach.
 
@@ -35,5 +42,27 @@ def materialize(df: DataFrame) -> DataFrame:
     single job, and readers get column pruning and filter pushdown.
     """
     path = f"{checkpoint_root(df.sparkSession)}/stage-{uuid.uuid4().hex}"
+    passing = _PASSING.get()
+    if passing is not None:
+        passing.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block what ``materialize`` wrote within it.
+
+    For jobs that write their results elsewhere before the block ends; a frame that
+    reads a removed table fails afterwards.  Without this, a process that loads
+    exports day after day would fill the checkpoint folder.
+    """
+    written: list[str] = []
+    token = _PASSING.set(written)
+    try:
+        yield
+    finally:
+        _PASSING.reset(token)
+        for name in written:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

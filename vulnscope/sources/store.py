@@ -30,6 +30,7 @@ from vulnscope.functions.times import ntz_literal
 from vulnscope.operators.runs import APPLIED, WITHDRAWN
 from vulnscope.plans.history import STORED_TABLES, History, plan_batch, resolve_daily_slices
 from vulnscope.sources.landed import LandedExports
+from vulnscope.sources.staging import passing_stages
 
 LOG = "_runs"
 SCHEMAS = "_schemas"
@@ -124,6 +125,10 @@ class HistoryStore:
 
     def _apply(self, landed: LandedExports, since: dt.datetime | None, withdrawn: Collection[int] = ()) -> str:
         """Plan all runs ``since`` a snapshot time (None: a first load) and publish them."""
+        with passing_stages(self.spark):
+            return self._publish(landed, since, withdrawn)
+
+    def _publish(self, landed: LandedExports, since: dt.datetime | None, withdrawn: Collection[int]) -> str:
         prior, load_no = None, 1
         if since is not None:
             prior = self.history(landed, before=since)
