@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vulnscope.functions.events import event_id
 from vulnscope.functions.sla import sla_deadline
-from vulnscope.functions.text import clean_text, first_clean
+from vulnscope.functions.text import clean_text, first_clean, with_parsed_json
 from vulnscope.functions.times import instant_to_local, parse_iso_local
 from vulnscope.functions.urls import issue_url, template_parts
 
@@ -128,3 +128,11 @@ def test_event_id_ignores_session_zone(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == want
+
+
+def test_each_alias_is_read_once(spark):
+    url = issue_url(F.col("v"), F.lit("i-1"), None)
+    items = with_parsed_json(spark.createDataFrame([('{"link": "https://scanner.example/i-1"}',)], "body string"))
+    df = items.select(url.alias("url"))
+    assert df.first().url == "https://scanner.example/i-1"
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("$.webUrl") == 1
