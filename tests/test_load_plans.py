@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tests.builders import Landed, finding
+from tests.test_lifecycle import scenario
 from vulnscope.operators.normalize import normalize_findings
 from vulnscope.plans.history import derive_history
 
@@ -19,3 +22,15 @@ def test_texts_are_stripped_without_patterns(spark):
     assert (row.status, row.issue_title, row.scanner, row.found_in_parsers) == ("fixed", "A b", None, "a,b")
     assert row.ra_deadline == dt.datetime(2026, 5, 1, 3)
     assert "regexp_replace" not in plan_of(findings)
+
+
+def test_tables_that_others_read_are_planned_once(spark):
+    history = derive_history(scenario(spark))
+    for table in (history.repository_product_snapshot, history.security_debt_cohort, history.security_debt_cohort_product):
+        assert "Join" not in plan_of(table) and "Window" not in plan_of(table)
+
+
+def test_daily_stock_adds_findings_up_before_it_sends_them(spark):
+    stock = derive_history(scenario(spark)).issues_daily_stock
+    assert stock.agg(F.sum("cnt")).first()[0] > 0
+    assert "distinct issue_id" not in plan_of(stock)
