@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.builders import Landed, finding
 from tests.test_lifecycle import scenario
 from vulnscope.operators.normalize import normalize_findings
+from vulnscope.operators.portfolio import user_portfolio_history
 from vulnscope.plans.history import derive_history
 
 
@@ -34,3 +35,14 @@ def test_daily_stock_adds_findings_up_before_it_sends_them(spark):
     stock = derive_history(scenario(spark)).issues_daily_stock
     assert stock.agg(F.sum("cnt")).first()[0] > 0
     assert "distinct issue_id" not in plan_of(stock)
+
+
+def test_portfolios_hold_no_bitmaps(spark):
+    rows = spark.createDataFrame(
+        [(dt.date(2026, 1, 1), "i1", p, "confirmed", "HIGH") for p in ("p1", "p2")],
+        "dt date, issue_id string, product_id string, status string, severity string",
+    )
+    grants = spark.createDataFrame([("u", "p1", "viewer"), ("u", "p2", "viewer")], "user_name string, product_id string, grant_role string")
+    portfolios = user_portfolio_history(rows, rows, grants)
+    assert [tuple(r)[1:] for r in portfolios.collect()] == [("u", 1, 0, 1, 1, 0)]
+    assert "bitmap" not in plan_of(portfolios)
