@@ -9,6 +9,7 @@ from tests.test_lifecycle import scenario
 from vulnscope.operators.changes import stored_in_months_of
 from vulnscope.plans.history import STORED_TABLES, derive_history
 from vulnscope.sources.landed import LANDED_TABLES, read_landed
+from vulnscope.sources.staging import materialize
 from vulnscope.sources.store import HistoryStore
 from vulnscope.streaming.exports import start_export_stream
 
@@ -140,3 +141,17 @@ def test_a_backdated_repeat_is_found_in_its_own_month(spark, scratch):
     assert repeats.count() == 1
     plan = repeats._jdf.queryExecution().executedPlan().toString()
     assert "event_month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_a_load_writes_each_finding_once(spark, scratch, monkeypatch):
+    landed = scenario(spark)
+    stages = []
+    monkeypatch.setattr("vulnscope.plans.history.materialize", lambda df: stages.append(df.columns) or materialize(df))
+    store = HistoryStore(spark, f"{scratch}/store")
+    store.load(landed)
+    assert not any("issue_title" in columns and "ord" not in columns for columns in stages)
+    # Skipped runs and rejected items lie beside the snapshots, but nobody sees them.
+    log = {r.run_id: (r.outcome, r.issues) for r in store.run_log().collect()}
+    shown = {r.run_id: r["count"] for r in store.history(landed).issues_snapshot.groupBy("run_id").count().collect()}
+    assert shown == {run: issues for run, (outcome, issues) in log.items() if outcome == "applied"}
+    assert log[3] == ("no_mapping", 0)
