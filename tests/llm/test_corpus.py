@@ -111,6 +111,15 @@ def test_pieces_equal_the_tokenizers_own(docs, texts, none):
     assert encode_pieces(none).count() == 0
 
 
+def test_words_are_searched_once_whatever_mark_follows():
+    from sentencepiece import SentencePieceProcessor
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    own, text = PieceTransducer(file), "word, word. (word)\nword;\n word \n\n  it's"
+    assert own.encode(text) == SentencePieceProcessor(model_file=file).encode(text)
+    assert [word for word in own if word.startswith("word")] == ["word"]
+
+
 def test_the_path_of_least_cost_is_taken():
     own = PieceTransducer(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     own.apart.clear()

@@ -12,10 +12,12 @@ tropical semiring, where each arc costs one, is the word's encoding, the same as
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Words whose paths a task remembers; more are searched again.
 REMEMBERED_WORDS = 600_000
+NO_ARCS: dict = {}
 
 
 def piece_trie(pieces: Iterable[str]) -> dict:
@@ -38,8 +41,20 @@ def piece_trie(pieces: Iterable[str]) -> dict:
     return trie
 
 
+def free_marks(pieces: Iterable[str]) -> re.Pattern[str]:
+    """ASCII punctuation after an ASCII letter, if no piece has it there."""
+    after_letter = {right for piece in pieces for left, right in pairwise(piece) if left in ascii_letters}
+    marks = re.escape("".join(c for c in punctuation if c not in after_letter))
+    return re.compile(rf"[{marks}](?<=[A-Za-z].)" if marks else "(?!)")
+
+
 class PieceTransducer(dict):
-    """Maps a word, without its leading space, to the ids of its shortest path."""
+    """Maps a word to the ids of its shortest path.
+
+    A word stands without its leading space.  Where no piece can cross, words are
+    divided further, so that fewer different ones are searched; what follows such a
+    border has no leading space and is marked by a ``▁`` instead.
+    """
 
     def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
@@ -69,6 +84,7 @@ class PieceTransducer(dict):
                     self.rank[piece], self.halves[piece] = rank, (left, right)
                     break
         self.arcs = piece_trie(self.halves)
+        self.marks, self.lines_apart = free_marks(self.halves), not any("\n" in piece for piece in self.halves)
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging in order leaves a border between two pieces.
@@ -92,30 +108,31 @@ class PieceTransducer(dict):
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
             self.apart.clear()
-        text, apart = SPACE + word, self.apart
+        text = word[1:] if word.startswith(SPACE) else SPACE + word
+        apart = self.apart
         # For each place: the last piece -> (cost, place before, piece before).
         states: list[dict[str, tuple[int, int, str]]] = [{} for _ in range(len(text) + 1)]
         states[0][""] = (0, 0, "")
         for at, here in enumerate(states[:-1]):
             if not here:
                 continue
-            pieces, node = [text[at]], self.arcs.get(text[at])
-            end = at + 1
-            while node and end < len(text):
-                node = node.get(text[end])
-                end += 1
-                if node and "" in node:
+            pieces, node = [text[at]], self.arcs.get(text[at], NO_ARCS)
+            for char in text[at + 1 :]:
+                node = node.get(char)
+                if node is None:
+                    break
+                if "" in node:
                     pieces.append(node[""])
             for last, (cost, _, _) in here.items():
-                known, cost = apart[last], cost + 1
+                known, reached = apart[last], (cost + 1, at, last)
                 for piece in pieces:
                     free = known.get(piece)
                     if free is None:
                         free = known[piece] = not last or self._stay_apart(last, piece)
                     if free:
                         there = states[at + len(piece)]
-                        if piece not in there or cost < there[piece][0]:
-                            there[piece] = (cost, at, last)
+                        if piece not in there or reached[0] < there[piece][0]:
+                            there[piece] = reached
         at, last, path = len(text), min(states[-1], key=lambda p: states[-1][p][0]), []
         while at:
             path.append(last)
@@ -139,7 +156,10 @@ class PieceTransducer(dict):
     def encode(self, text: str) -> list[int]:
         if not text:
             return []
-        words = text.replace(SPACE, " ").split(" ")
+        text = self.marks.sub(r" ▁\g<0>", text.replace(SPACE, " "))
+        if self.lines_apart:
+            text = text.replace("\n", " ▁\n ▁")
+        words = text.split(" ")
         if "" not in words:
             return list(chain.from_iterable(map(self.__getitem__, words)))
         ids, spaces = [], 0
@@ -148,7 +168,7 @@ class PieceTransducer(dict):
                 spaces += 1
                 continue
             path = self[word]
-            if spaces and path[0] == self.space_runs[1]:
+            if spaces and path[:1] == (self.space_runs[1],):
                 spaces, path = spaces + 1, path[1:]
             ids += self._spaces(spaces)
             ids += path
