@@ -16,7 +16,7 @@ from vulnscope.llm.chat_views import speaker_views
 from vulnscope.llm.page_text import PageBlocks, composed_page, labelled_page, main_text, trained_labeller
 from vulnscope.llm.piece_transducer import PieceTransducer, encode_pieces, piece_trie
 from vulnscope.llm.quality_rules import judge_documents, keep_documents, policy_ablation
-from vulnscope.llm.sequence_packing import length_class, pack_documents, solve_patterns
+from vulnscope.llm.sequence_packing import WordEncoder, length_class, pack_documents, solve_patterns
 from vulnscope.llm.shingle_join import CELLS, PrefixIndex, keep_first_copies, near_copies
 from vulnscope.llm.url_rules import judge_urls
 from vulnscope.llm.vector_search import nearest_vectors
@@ -145,6 +145,17 @@ def test_packing(docs, texts, none):
     assert pack_documents(none).count() == 0
 
 
+def test_words_are_encoded_once_whatever_mark_follows():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, model = WordEncoder(file), Tokenizer.from_file(file)
+    # Made up: words with marks, contractions, and special tokens within the text.
+    for text in ("Word, word. WORD", "it's we'RE 'tis a=\u0338b x...", "a.<|endoftext|>b, c.<|ENDOFTEXT|>"):
+        assert encoder.encode([text.encode()])[0].tolist() == [*model.encode(text, add_special_tokens=False).ids, 1]
+    assert [word for word in encoder.codes if b"word" in word.lower()] == [b"word"]
+
+
 @pytest.mark.parametrize("low, high", [(1, 2048), (600, 1100), (300, 900)])
 def test_patterns_place_every_piece(low, high):
     lengths = np.random.default_rng(1).integers(low, high, 20_000)

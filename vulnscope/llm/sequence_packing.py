@@ -11,6 +11,8 @@ class.  Only the histogram reaches the driver.
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -42,13 +44,17 @@ PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, do
 TEXT_END = b"\xff"
 #: Words encoded together, with a special token between them.
 WORDS_PER_TEXT = 64
+#: Punctuation after a letter.
+MARKS = re.compile(rb"[!-/:-@\[-`{-~](?<=[A-Za-z].)")
 
 
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of each word.
 
     The tokenizer drops white space and never joins words across it, so the
-    ids of a text are those of its words in order.
+    ids of a text are those of its words in order.  If it also divides words before
+    punctuation or reads capitals as small letters, so does the encoder: then fewer
+    different words are encoded.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -56,6 +62,10 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.border, self.border_id = max((t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items())
+        normalizer, divider = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letters = string.ascii_letters
+        self.folds_case = normalizer is not None and normalizer.normalize_str(letters) == letters.lower()
+        self.divides = divider is not None and all(len(divider.pre_tokenize_str("a" + mark)) == 2 for mark in string.punctuation)
         self._forget()
 
     def _forget(self) -> None:
@@ -77,9 +87,16 @@ class WordEncoder:
         self.sizes = np.append(self.sizes, sizes)
         self.ids = np.append(self.ids, ids)
 
+    def _simplified(self, text: bytes) -> bytes:
+        """A text with the same ids and fewer different words."""
+        if b"<|" in text:  # perhaps a special token, which must stay as it is
+            return text
+        text = text.lower() if self.folds_case else text
+        return MARKS.sub(rb" \g<0>", text) if self.divides else text
+
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text and ``END_ID``, as unsigned 32-bit numbers."""
-        words = (b" \xff ".join(texts) + b" \xff").split()
+        words = (b" \xff ".join(map(self._simplified, texts)) + b" \xff").split()
         codes = np.fromiter(map(self.codes.get, words, repeat(-1)), np.int32, len(words))
         unknown = np.flatnonzero(codes < 0).tolist()
         if unknown:
